@@ -1,0 +1,80 @@
+"""Bounded-memory summaries that merge across partitions."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_SUMMARY_SCHEMA = "item string, count long, total long, part long"
+
+
+def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
+    """Keeps at most ``capacity`` counters: subtracts the (capacity+1)-th
+    largest count from all and drops those left at zero or below."""
+    if len(counts) <= capacity:
+        return counts
+    cut = counts.nlargest(capacity + 1).iloc[-1]
+    kept = counts - cut
+    return kept[kept > 0]
+
+
+def _summarize(capacity: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        total = 0
+        part = None
+        for batch in batches:
+            if batch.empty:
+                continue
+            part = int(batch["_part"].iloc[0])
+            weights = batch.groupby("item", sort=False)["_w"].sum()
+            total += int(batch["_w"].sum())
+            summary = _reduce(summary.add(weights, fill_value=0).astype("int64"), capacity)
+        if part is None:
+            return
+        yield pd.DataFrame({"item": list(summary.index) + [None],
+                            "count": list(summary.values) + [0],
+                            "total": [0] * len(summary) + [total],
+                            "part": part})
+    return run
+
+
+def _merge(capacity: int):
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        total = int(group["total"].sum())
+        items = group.dropna(subset=["item"])
+        summary = _reduce(items.groupby("item")["count"].sum(), capacity)
+        return pd.DataFrame({"item": list(summary.index) + [None],
+                             "count": list(summary.values) + [0],
+                             "total": [0] * len(summary) + [total],
+                             "part": int(group["part"].iloc[0])})
+    return run
+
+
+def frequent_items(items: DataFrame, item: str, capacity: int, fan_in: int = 64,
+                   weight: str | None = None) -> DataFrame:
+    """Misra-Gries heavy hitters of column ``item`` with ``capacity`` counters.
+
+    Each partition keeps at most ``capacity`` counters, updated batch by batch;
+    summaries then merge in rounds of at most ``fan_in`` at a time, so no task
+    ever holds more than ``fan_in * capacity`` counters. Each estimate
+    undercounts the true frequency by at most ``total / (capacity + 1)``.
+    Returns ``item``, ``est`` and ``total`` (the exact sum of all weights)."""
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    tagged = items.select(F.col(item).alias("item"), w.alias("_w"),
+                          F.spark_partition_id().cast("long").alias("_part"))
+    level = tagged.where(F.col("item").isNotNull()).mapInPandas(_summarize(capacity),
+                                                                _SUMMARY_SCHEMA)
+    parts = max(1, items.rdd.getNumPartitions())
+    while parts > 1:
+        parts = (parts + fan_in - 1) // fan_in
+        level = level.withColumn("part", F.col("part") % F.lit(parts)) \
+            .groupBy("part").applyInPandas(_merge(capacity), _SUMMARY_SCHEMA)
+    final = level.withColumn("part", F.lit(0).cast("long")) \
+        .groupBy("part").applyInPandas(_merge(capacity), _SUMMARY_SCHEMA)
+    total = final.select(F.sum("total")).scalar()
+    return final.where(F.col("item").isNotNull()).select(
+        "item", F.col("count").alias("est"), total.alias("total"))
