@@ -34,13 +34,13 @@ def decode_flags(sheet: DataFrame) -> DataFrame:
     return decoded.withColumn("ack_score", flag_score([F.col(c) for c in SCORED_FLAGS]))
 
 
-def score_reactions(sheet: DataFrame, lookup: DataFrame) -> DataFrame:
+def score_reactions(sheet: DataFrame, lookup: DataFrame, carry: list[str] = ()) -> DataFrame:
     """Sheet rows inner-joined to lookup rows on (season as a number, vote),
     with decoded flags and the score. Null keys match nothing; repeated keys
-    on either side multiply rows."""
+    on either side multiply rows. ``carry`` sheet columns follow the result's."""
     left = sheet.select(
         F.col("season").cast("double").alias("_season"), F.col("vote").alias("_vote"),
-        "castaway", *FLAGS, "ack_quote")
+        "castaway", *FLAGS, "ack_quote", *carry)
     right = lookup.select(
         numeric_value("season").alias("_season"), F.col("vote").alias("_vote"),
         F.col("season").alias("_season_text"), F.col("episode").alias("_episode_text"),
@@ -51,7 +51,7 @@ def score_reactions(sheet: DataFrame, lookup: DataFrame) -> DataFrame:
         "season": integer_text("_season_text"),
         "episode": integer_text("_episode_text"),
     })
-    return scored.select(*REACTION_COLUMNS)
+    return scored.select(*REACTION_COLUMNS, *carry)
 
 
 def extract_quotes(reactions: DataFrame) -> DataFrame:
