@@ -6,10 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farewell.functions import words
+from farewell.functions import normalize_text, words
+from farewell.operators.similarity import similar_pairs
 from farewell.operators.sketches import frequent_items
 from farewell.plans.reactions import parting_quotes
 from farewell.plans.sql import QUOTES_CTE
+from farewell.runtime import read_table
 
 # The phrase searched for when none is given.
 DEFAULT_TERM = "played"
@@ -113,3 +115,23 @@ WHERE contains(lower(ack_quote_clean), lower('{DEFAULT_TERM}'))"""
 REPEATED_QUOTES_SQL = f"""WITH {QUOTES_CTE}
 SELECT ack_quote_clean, count(DISTINCT castaway_id) AS speakers, count(*) AS uses FROM quotes
 WHERE ack_quote_clean NOT IN ('', '.') GROUP BY 1 HAVING count(DISTINCT castaway_id) >= 2"""
+
+
+# Word sets at least this similar are reported as near duplicates.
+NEAR_DUPLICATE_SIMILARITY = 0.8
+# Texts with fewer words than this are too short to compare.
+NEAR_DUPLICATE_MIN_WORDS = 3
+
+
+def near_duplicate_quotes(spark: SparkSession, base_dir: str,
+                          threshold: float = NEAR_DUPLICATE_SIMILARITY) -> DataFrame:
+    """Pairs of distinct cleaned sheet quotes whose word sets have Jaccard
+    similarity at least ``threshold``, found with banded MinHash (a pair at
+    0.8 is missed with probability under 0.2%)."""
+    sheet = read_table(spark, base_dir, "reaction_sheet")
+    texts = sheet.select(normalize_text("ack_quote").alias("text")).distinct() \
+        .withColumn("ws", F.array_distinct(words("text"))) \
+        .where(F.size("ws") >= NEAR_DUPLICATE_MIN_WORDS)
+    pairs = similar_pairs(texts, "text", "ws", threshold)
+    return pairs.select(F.col("key_a").alias("text_a"), F.col("key_b").alias("text_b"),
+                        "similarity")
