@@ -53,3 +53,23 @@ def sequence_within(df: DataFrame, keys: list[str], order: str, name: str,
     number = F.when(any_null, F.lit(None)).otherwise(
         (local["_local"] + offsets["_base"]).cast("long"))
     return joined.select(*[local[c] for c in df.columns], number.alias(name))
+
+
+def global_row_number(df: DataFrame, order: list[str], name: str) -> DataFrame:
+    """Numbers all rows 1, 2, ... by ``order`` without gathering them on one task.
+
+    Rows are range-partitioned and sorted by ``order``; each row's place in
+    its partition comes from ``monotonically_increasing_id``, and the counts
+    of earlier partitions (one row per partition, so their number is bounded
+    by the partition count) are added. The sorted rows are checkpointed first
+    so the counts and the rows come from the same partitioning. Ties in
+    ``order`` are broken arbitrarily."""
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    tagged = ranged.select("*", F.spark_partition_id().alias("_part"),
+                           F.monotonically_increasing_id().alias("_id")).checkpoint()
+    parts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    numbered = tagged.join(F.broadcast(offsets), "_part")
+    return numbered.select(*df.columns, (F.col("_base") + F.col("_id") - F.col("_first") + 1)
+                           .cast("long").alias(name))

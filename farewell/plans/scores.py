@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from farewell.functions import casefold, integer_text, strip_whitespace
 from farewell.functions import numeric_value
+from farewell.operators.sequence import global_row_number
 from farewell.plans.lookup import build_lookup
 from farewell.plans.reactions import FLAGS, decode_flags, scored_reactions
 from farewell.plans.sql import REACTIONS_CTE, SUMMARY_CTE, WS
@@ -318,3 +319,41 @@ FROM season_summary"""
 TOP_SEASONS_SQL = f"""WITH {SUMMARY_CTE}
 SELECT row_number() OVER (ORDER BY mean_ack_score DESC, season) AS position, season, season_name, mean_ack_score
 FROM season_summary ORDER BY mean_ack_score DESC, season LIMIT 10"""
+
+
+# Seasons in each moving mean: the season and up to this many before it.
+TREND_WINDOW = 5
+
+
+def season_trend(spark: SparkSession, base_dir: str, width: int = TREND_WINDOW) -> DataFrame:
+    """Moving mean of the unrounded season means over the season and up to
+    ``width - 1`` seasons before it, in premiere order (ties by season).
+
+    Seasons are numbered in that order with a distributed row number; each
+    season's mean is then sent to the ``width`` windows it belongs to and
+    averaged per window, so no step gathers all seasons on one task."""
+    rs = scored_reactions(spark, base_dir)
+    totals = season_totals(rs)
+    seasons = read_table(spark, base_dir, "seasons")
+    summary = summarize_seasons(rs, seasons).select("season")
+    premiered = seasons.where(F.col("version") == F.lit("US")).select("season", "premiered")
+    rows = summary.join(premiered, "season").join(totals, "season").withColumn(
+        "_mean", F.col("score_sum") / F.col("reactions"))
+    ranked = global_row_number(rows.select("season", "premiered", "_mean"),
+                               ["premiered", "season"], "_rank")
+    spread = ranked.select(F.explode(F.sequence(F.col("_rank"), F.col("_rank") + (width - 1)))
+                           .alias("_rank"), "_mean")
+    windows = spread.groupBy("_rank").agg(F.avg("_mean").alias("moving_mean"),
+                                          F.count(F.lit(1)).alias("seasons_in_window"))
+    return ranked.join(windows, "_rank").select("season", "premiered", "moving_mean",
+                                                "seasons_in_window")
+
+
+SEASON_TREND_SQL = f"""WITH {SUMMARY_CTE},
+m AS (SELECT ss.season, s.premiered, p.total / p.n AS m FROM season_summary ss
+      JOIN per_season p ON p.season = ss.season
+      JOIN seasons s ON s.version = 'US' AND s.season = ss.season)
+SELECT season, premiered,
+       avg(m) OVER (ORDER BY premiered, season ROWS BETWEEN {TREND_WINDOW - 1} PRECEDING AND CURRENT ROW) AS moving_mean,
+       count(*) OVER (ORDER BY premiered, season ROWS BETWEEN {TREND_WINDOW - 1} PRECEDING AND CURRENT ROW) AS seasons_in_window
+FROM m"""

@@ -21,6 +21,7 @@ CASES = [
     (scores.seasons_by_country, scores.SEASONS_BY_COUNTRY_SQL),
     (scores.season_ranking, scores.SEASON_RANKING_SQL),
     (scores.top_seasons, scores.TOP_SEASONS_SQL),
+    (scores.season_trend, scores.SEASON_TREND_SQL),
 ]
 
 
