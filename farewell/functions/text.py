@@ -68,9 +68,20 @@ def normalize_text(c: Column | str) -> Column:
             .otherwise(sentence_case(end_sentence(strip_wrapping(raw)))))
 
 
+# Unicode case foldings that lower-casing alone does not give: sharp s, final
+# sigma, long s and the Latin ligatures (from the Unicode CaseFolding table).
+FOLDINGS = [
+    ("ß", "ss"), ("ẞ", "ss"), ("ς", "σ"), ("ſ", "s"), ("ﬀ", "ff"), ("ﬁ", "fi"), ("ﬂ", "fl"),
+    ("ﬃ", "ffi"), ("ﬄ", "ffl"), ("ﬅ", "st"), ("ﬆ", "st"),
+]
+
+
 def casefold(c: Column | str) -> Column:
-    """Full case folding for comparisons ('ß' and 'SS' both give 'ss')."""
-    return F.lower(F.upper(_col(c)))
+    """Case folding for caseless comparison ('ß', 'SS' and 'ss' all give 'ss')."""
+    folded = F.lower(_col(c))
+    for source, target in FOLDINGS:
+        folded = F.replace(folded, F.lit(source), F.lit(target))
+    return folded
 
 
 def words(c: Column | str) -> Column:

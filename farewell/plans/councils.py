@@ -31,12 +31,30 @@ def canonical_season_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return grouped.select("version", "season", integer_text("season").alias("canonical"), "lines")
 
 
-def approx_distinct_voters(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct voters per raw (version, season), from a HyperLogLog++
-    sketch per group (relative standard error ``rsd``); no exact distinct set
-    is ever held, however skewed the groups."""
-    return _log(spark, base_dir).groupBy("version", "season").agg(
-        F.approx_count_distinct("castaway_id", rsd).cast("long").alias("voters"))
+# Groups estimated below this many voters are counted exactly instead; at and
+# above it a 1% standard error keeps the estimate within 5% by a wide margin.
+EXACT_BELOW = 10_000
+
+
+def approx_distinct_voters(spark: SparkSession, base_dir: str, rsd: float = 0.01,
+                           exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Distinct voters per raw (version, season): a HyperLogLog++ sketch per
+    group (relative standard error ``rsd``), replaced by an exact count for
+    groups the sketch puts under ``exact_below``, where one hash collision
+    would be a large relative error. Exact counts come from distinct
+    (group, voter) pairs, which collapse map-side, so a hot group never holds
+    a set of voters in one task."""
+    log = _log(spark, base_dir).select("version", "season", "castaway_id")
+    keys = ["version", "season"]
+    estimates = log.groupBy(*keys).agg(
+        F.approx_count_distinct("castaway_id", rsd).cast("long").alias("estimate"))
+    small = estimates.where(F.col("estimate") < exact_below).select(*keys)
+    exact = log.where(F.col("castaway_id").isNotNull()).join(small, keys, "left_semi") \
+        .distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("exact"))
+    joined = estimates.join(exact, keys, "left")
+    voters = F.when(F.col("estimate") < exact_below, F.coalesce(F.col("exact"), F.lit(0))) \
+        .otherwise(F.col("estimate"))
+    return joined.select(*keys, voters.cast("long").alias("voters"))
 
 
 def council_tally(spark: SparkSession, base_dir: str) -> DataFrame:
