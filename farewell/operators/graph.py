@@ -10,28 +10,38 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """Labels every node with the smallest node of its connected component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` of
-    the same type (direction is ignored). Each round gives a node the
-    smallest label among itself and its neighbours, then jumps each label to
-    its own label (pointer jumping), which shortens long chains in few rounds.
-    Labels are written to the checkpoint folder after every round, so the
-    lineage stays one round deep and a lost executor recomputes one round.
-    Returns ``node`` and ``component``."""
+    the same type (direction is ignored). Labels form trees pointing toward
+    smaller nodes. Each round, every edge offers the smaller of its two
+    labels both to its endpoints and to the roots their labels point at
+    (hooking), so whole trees merge at once; then each label jumps to its
+    label's label (pointer jumping). Chains of any length settle in a
+    logarithmic number of rounds. Each round's labels are checkpointed with a
+    changed flag, so the lineage stays one round deep, a lost executor
+    recomputes one round, and the convergence test reads only the
+    checkpoint. Returns ``node`` and ``component``."""
     links = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
-        .distinct()
+        .distinct().checkpoint()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "dst"), "dst") \
-            .select(F.col("src").alias("node"), "label")
-        best = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+        ends = both.join(labels.select(F.col("node").alias("src"), F.col("label").alias("ls")), "src") \
+            .join(labels.select(F.col("node").alias("dst"), F.col("label").alias("ld")), "dst")
+        smaller = F.least("ls", "ld")
+        offers = ends.select(F.explode(F.array(
+            F.struct(F.col("src").alias("node"), smaller.alias("label")),
+            F.struct(F.col("ls").alias("node"), smaller.alias("label")))).alias("o")) \
+            .select("o.node", "o.label", F.lit(None).alias("old"))
+        best = labels.select("node", "label", F.col("label").alias("old")).unionByName(offers) \
+            .groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old")) \
+            .where(F.col("old").isNotNull())
         pointers = best.select(F.col("node").alias("_to"), F.col("label").alias("_to_label"))
         jumped = best.join(pointers, F.col("label") == F.col("_to"), "left").select(
-            "node", F.least("label", F.coalesce("_to_label", "label")).alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+            "node", F.least("label", F.coalesce("_to_label", "label")).alias("label"), "old")
+        labels = jumped.withColumn("changed", F.col("label") != F.col("old")) \
+            .drop("old").checkpoint()
+        if labels.where("changed").limit(1).count() == 0:
             break
+        labels = labels.drop("changed")
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     return labels.select("node", F.col("label").alias("component"))
