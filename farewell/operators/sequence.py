@@ -23,10 +23,6 @@ def distinct_first(df: DataFrame, cols: list[str], order: str, name: str) -> Dat
     return df.groupBy(*cols).agg(F.min(order).alias(name))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def sequence_within(df: DataFrame, keys: list[str], order: str, name: str,
                     span: int = DEFAULT_SPAN) -> DataFrame:
     """Numbers rows 1, 2, 3... within each group of ``keys`` by the integral
@@ -42,17 +38,25 @@ def sequence_within(df: DataFrame, keys: list[str], order: str, name: str,
     chunk = F.floor(F.col(order) / F.lit(span)).alias("_range")
     ranged = df.withColumn("_range", chunk)
     local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(order)))
+        "_local", F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(order))) \
+        .alias("l")
     counts = ranged.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0))) \
-        .drop("_n")
-    joined = local.join(offsets, _null_safe_on(local, offsets, keys + ["_range"]), "inner")
-    any_null = reduce(lambda a, b: a | b, [local[k].isNull() for k in keys])
+        .drop("_n").alias("o")
+    on = reduce(lambda a, b: a & b,
+                [F.col(f"l.{c}").eqNullSafe(F.col(f"o.{c}")) for c in keys + ["_range"]])
+    joined = local.join(offsets, on, "inner")
+    # Keys are read from both (equal) sides, so a filter on them that a later
+    # join infers stays above this join instead of reaching only one branch;
+    # both branches then keep one plan and share one scan and shuffle.
+    key = {k: F.coalesce(F.col(f"l.{k}"), F.col(f"o.{k}")) for k in keys}
+    any_null = reduce(lambda a, b: a | b, [key[k].isNull() for k in keys])
     number = F.when(any_null, F.lit(None)).otherwise(
-        (local["_local"] + offsets["_base"]).cast("long"))
-    return joined.select(*[local[c] for c in df.columns], number.alias(name))
+        (F.col("l._local") + F.col("o._base")).cast("long"))
+    out = [key[c].alias(c) if c in keys else F.col(f"l.{c}") for c in df.columns]
+    return joined.select(*out, number.alias(name))
 
 
 def global_row_number(df: DataFrame, order: list[str], name: str) -> DataFrame:
