@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farewell.functions import integer_text
+from farewell.operators import has_match
 from farewell.runtime import read_table
 
 
@@ -49,9 +50,14 @@ def approx_distinct_voters(spark: SparkSession, base_dir: str, rsd: float = 0.01
     estimates = log.groupBy(*keys).agg(
         F.approx_count_distinct("castaway_id", rsd).cast("long").alias("estimate"))
     small = estimates.where(F.col("estimate") < exact_below).select(*keys)
-    exact = log.where(F.col("castaway_id").isNotNull()).join(small, keys, "left_semi") \
+    # Null-safe matching infers no filters, so both uses of the estimates keep
+    # one plan and share one pass over the log.
+    exact = has_match(log.where(F.col("castaway_id").isNotNull()), small,
+                      [(k, k) for k in keys], null_safe=True) \
         .distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("exact"))
-    joined = estimates.join(exact, keys, "left")
+    joined = estimates.alias("e").join(exact.alias("x"), [
+        F.col(f"e.{k}").eqNullSafe(F.col(f"x.{k}")) for k in keys], "left") \
+        .select(*[F.col(f"e.{k}").alias(k) for k in keys], "estimate", "exact")
     voters = F.when(F.col("estimate") < exact_below, F.coalesce(F.col("exact"), F.lit(0))) \
         .otherwise(F.col("estimate"))
     return joined.select(*keys, voters.cast("long").alias("voters"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farewell.functions import numeric_value
 from farewell.operators import has_match
-from farewell.plans.lookup import number_eliminations
+from farewell.plans.lookup import distinct_eliminations, number_eliminations
 from farewell.plans.sql import ELIMINATION_ORDER_CTE
 from farewell.runtime import read_table
 
@@ -39,7 +39,8 @@ def double_elimination_episodes(spark: SparkSession, base_dir: str) -> DataFrame
 
 def repeat_leavers(spark: SparkSession, base_dir: str) -> DataFrame:
     """People voted out more than once, with their exits and distinct seasons."""
-    e = _eliminations(spark, base_dir).where(F.col("voted_out_id").isNotNull())
+    e = distinct_eliminations(read_table(spark, base_dir, "vote_history")) \
+        .where(F.col("voted_out_id").isNotNull())
     grouped = e.groupBy("voted_out_id").agg(F.count(F.lit(1)).alias("exits"),
                                             F.countDistinct("season").alias("seasons"))
     return grouped.where(F.col("exits") >= 2)
@@ -74,7 +75,7 @@ def sheet_coverage_by_season(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def details_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per season text: eliminations, how many have a biography, and the share."""
-    e = _eliminations(spark, base_dir)
+    e = distinct_eliminations(read_table(spark, base_dir, "vote_history"))
     ids = read_table(spark, base_dir, "castaway_details").select(
         F.col("castaway_id").alias("_id")).where(F.col("_id").isNotNull()).distinct() \
         .withColumn("_has", F.lit(True))

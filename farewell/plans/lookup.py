@@ -26,15 +26,21 @@ LOOKUP_COLUMNS = ELIMINATION + ["vote"] + BIOGRAPHY
 ORDER_COLUMNS = ELIMINATION + ["vote", "first_line"]
 
 
+def distinct_eliminations(history: DataFrame, version: str | None = "US") -> DataFrame:
+    """Distinct eliminations with ``first_line``, without numbering them, for
+    reports that only count them."""
+    log = history if version is None else history.where(F.col("version") == F.lit(version))
+    return distinct_first(log.select(*ELIMINATION, "line_no"), ELIMINATION, "line_no",
+                          "first_line")
+
+
 def number_eliminations(history: DataFrame, version: str | None = "US") -> DataFrame:
     """Distinct eliminations with ``first_line`` and ``vote``.
 
     With a ``version`` only lines of exactly that franchise code count and
     eliminations are numbered per season text; with ``None`` every line counts
     and numbering is per (version, season) pair of raw texts."""
-    log = history if version is None else history.where(F.col("version") == F.lit(version))
-    tuples = distinct_first(log.select(*ELIMINATION, "line_no"), ELIMINATION, "line_no",
-                            "first_line")
+    tuples = distinct_eliminations(history, version)
     keys = ["season"] if version is not None else ["version", "season"]
     return sequence_within(tuples, keys, "first_line", "vote").select(*ORDER_COLUMNS)
 

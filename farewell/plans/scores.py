@@ -13,7 +13,7 @@ from farewell.plans.lookup import build_lookup
 from farewell.plans.reactions import FLAGS, decode_flags, scored_reactions
 from farewell.plans.sql import REACTIONS_CTE, SUMMARY_CTE, WS
 from farewell.plans.summary import (
-    season_totals, series_scalar, series_totals, summarize_seasons,
+    season_totals, series_scalar, series_totals, summarize_seasons, summarize_totals,
 )
 from farewell.runtime import read_table
 
@@ -180,9 +180,9 @@ def castaway_name_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _season_summary_with_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    rs = scored_reactions(spark, base_dir)
-    summary = summarize_seasons(rs, read_table(spark, base_dir, "seasons"))
-    return summary.join(season_totals(rs), "season", "inner")
+    totals = season_totals(scored_reactions(spark, base_dir))
+    return summarize_totals(totals, read_table(spark, base_dir, "seasons"),
+                            keep=["reactions", "score_sum"])
 
 
 def seasons_by_country(spark: SparkSession, base_dir: str) -> DataFrame:

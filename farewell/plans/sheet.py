@@ -93,15 +93,16 @@ def current_entries(sheet: DataFrame, as_of=None) -> DataFrame:
 def sheet_changes_between(spark: SparkSession, base_dir: str, t1: str = DEFAULT_FROM,
                           t2: str = DEFAULT_TO) -> DataFrame:
     """Keys added, or changed in a token or the quote, between ``t1`` and ``t2``."""
-    sheet = _sheet(spark, base_dir).select(*KEY, *ENTRY_ORDER, *CONTENT)
-    before = current_entries(sheet, parse_instant(t1)).select(
-        *KEY, F.struct(*CONTENT).alias("_old"))
-    after = current_entries(sheet, parse_instant(t2)).select(
-        *KEY, "sheet_row", F.struct(*CONTENT).alias("_new"))
-    joined = after.join(before, KEY, "left")
+    sheet = _sheet(spark, base_dir).where(F.col("season").isNotNull() & F.col("vote").isNotNull())
+    entry = F.struct(*ENTRY_ORDER, F.struct(*CONTENT).alias("content"))
+    # Both snapshots come from one grouped pass: the latest entry at or
+    # before each time, per key, reduced map-side.
+    snap = sheet.where(F.col("entered_at") <= parse_instant(t2)).groupBy(*KEY).agg(
+        F.max(F.when(F.col("entered_at") <= parse_instant(t1), entry)).alias("_old"),
+        F.max(entry).alias("_new"))
     change = (F.when(F.col("_old").isNull(), F.lit("added"))
-              .when(F.col("_old") != F.col("_new"), F.lit("changed")))
-    return joined.select(*KEY, change.alias("change"), "sheet_row") \
+              .when(F.col("_old.content") != F.col("_new.content"), F.lit("changed")))
+    return snap.select(*KEY, change.alias("change"), F.col("_new.sheet_row").alias("sheet_row")) \
         .where(F.col("change").isNotNull())
 
 

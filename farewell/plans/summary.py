@@ -42,19 +42,25 @@ def series_scalar(totals: DataFrame) -> tuple:
 
 def summarize_seasons(reactions: DataFrame, seasons: DataFrame, version: str = "US") -> DataFrame:
     """One row per season with reactions and a ``seasons`` row of ``version``."""
-    totals = season_totals(reactions)
+    return summarize_totals(season_totals(reactions), seasons, version)
+
+
+def summarize_totals(totals: DataFrame, seasons: DataFrame, version: str = "US",
+                     keep: list[str] = ()) -> DataFrame:
+    """:func:`summarize_seasons` from per-season totals; ``keep`` total
+    columns follow the summary's."""
     n_all, sum_all = series_scalar(totals)
     season_h = half_up_hundredths("score_sum", "reactions")
     series_h = half_up_hundredths(sum_all, n_all)
     scored = totals.select(
-        "season",
+        "season", *keep,
         (season_h / F.lit(100.0)).alias("mean_ack_score"),
         (series_h / F.lit(100.0)).alias("series_score"),
         deviation(season_h, series_h).alias("season_score_diff"))
     facts = seasons.where(F.col("version") == F.lit(version)) \
         .select("season", "season_name", "n_cast", "location")
     return scored.join(facts, "season", "inner") \
-        .withColumn("country", last_word("location")).select(*SUMMARY_COLUMNS)
+        .withColumn("country", last_word("location")).select(*SUMMARY_COLUMNS, *keep)
 
 
 def season_summary(spark: SparkSession, base_dir: str) -> DataFrame:
