@@ -67,7 +67,7 @@ def ack_score_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = _fill(reaction_features(spark, base_dir))
     train = rows.where(~F.col("held_out"))
     model = _stages("ack_score", GBTRegressor(
-        labelCol="ack_score", featuresCol="features", lossType="absolute", maxIter=40,
+        labelCol="ack_score", featuresCol="features", lossType="absolute", maxIter=20,
         maxDepth=3, stepSize=0.1, seed=7)).fit(train.withColumn("ack_score", F.col("ack_score").cast("double")))
     scored = model.transform(rows.where("held_out"))
     return scored.select("season", "vote", "castaway_id",
@@ -83,7 +83,7 @@ def acknowledge_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
         "label", F.col("acknowledge").cast("double"))
     train = rows.where(~F.col("held_out"))
     model = _stages("label", GBTClassifier(
-        labelCol="label", featuresCol="features", maxIter=30, maxDepth=3, seed=7)).fit(train)
+        labelCol="label", featuresCol="features", maxIter=20, maxDepth=3, seed=7)).fit(train)
     scored = model.transform(rows.where("held_out"))
     return scored.select("season", "vote", "castaway_id", "acknowledge",
                          vector_to_array("probability")[1].alias("probability"),
