@@ -60,10 +60,12 @@ def read_current_reactions(spark: SparkSession, table: str) -> DataFrame:
     ddl = schemas.REACTIONS + (", _key_season BIGINT, _key_vote BIGINT, _entered_at TIMESTAMP,"
                                " _sheet_row BIGINT")
     rows = read_epochs(spark, table, schemas.struct(ddl))
-    newest = rows.groupBy("_key_season", "_key_vote").agg(
-        F.max(F.struct("_entered_at", "_sheet_row")).alias("_newest"))
+    # A key is written again whenever it receives entries, even if its latest
+    # entry stays the same, so take one epoch: the last holding the newest entry.
+    version = F.struct("_entered_at", "_sheet_row", "epoch")
+    newest = rows.groupBy("_key_season", "_key_vote").agg(F.max(version).alias("_newest"))
     current = rows.join(newest, ["_key_season", "_key_vote"], "inner").where(
-        F.struct("_entered_at", "_sheet_row") == F.col("_newest"))
+        version == F.col("_newest"))
     return current.select(*REACTION_COLUMNS)
 
 
