@@ -34,10 +34,12 @@ def decode_flags(sheet: DataFrame) -> DataFrame:
     return decoded.withColumn("ack_score", flag_score([F.col(c) for c in SCORED_FLAGS]))
 
 
-def score_reactions(sheet: DataFrame, lookup: DataFrame, carry: list[str] = ()) -> DataFrame:
+def score_reactions(sheet: DataFrame, lookup: DataFrame, carry: list[str] = (),
+                    lookup_carry: list[str] = ()) -> DataFrame:
     """Sheet rows inner-joined to lookup rows on (season as a number, vote),
     with decoded flags and the score. Null keys match nothing; repeated keys
-    on either side multiply rows. ``carry`` sheet columns follow the result's."""
+    on either side multiply rows. ``carry`` sheet columns and then
+    ``lookup_carry`` lookup columns follow the result's."""
     left = sheet.select(
         F.col("season").cast("double").alias("_season"), F.col("vote").alias("_vote"),
         "castaway", *FLAGS, "ack_quote", *carry)
@@ -45,13 +47,13 @@ def score_reactions(sheet: DataFrame, lookup: DataFrame, carry: list[str] = ())
         numeric_value("season").alias("_season"), F.col("vote").alias("_vote"),
         F.col("season").alias("_season_text"), F.col("episode").alias("_episode_text"),
         "season_name", "vote", "full_name", "castaway_id", "gender", "date_of_birth",
-        "personality_type", "occupation")
+        "personality_type", "occupation", *lookup_carry)
     joined = left.join(right, ["_season", "_vote"], "inner")
     scored = decode_flags(joined).withColumns({
         "season": integer_text("_season_text"),
         "episode": integer_text("_episode_text"),
     })
-    return scored.select(*REACTION_COLUMNS, *carry)
+    return scored.select(*REACTION_COLUMNS, *carry, *lookup_carry)
 
 
 def extract_quotes(reactions: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from farewell.functions import casefold, integer_text, strip_whitespace
 from farewell.functions import numeric_value
 from farewell.operators.sequence import global_row_number
-from farewell.plans.lookup import build_lookup
-from farewell.plans.reactions import FLAGS, decode_flags, scored_reactions
-from farewell.plans.sql import REACTIONS_CTE, SUMMARY_CTE, WS
+from farewell.operators import enrich
+from farewell.plans.lookup import BIOGRAPHY, build_lookup, number_eliminations
+from farewell.plans.reactions import FLAGS, decode_flags, score_reactions, scored_reactions
+from farewell.plans.sql import ELIMINATION_ORDER_CTE, REACTIONS_CTE, SUMMARY_CTE, WS, is_true, score
 from farewell.plans.summary import (
     season_totals, series_scalar, series_totals, summarize_seasons, summarize_totals,
 )
@@ -357,3 +358,53 @@ SELECT season, premiered,
        avg(m) OVER (ORDER BY premiered, season ROWS BETWEEN {TREND_WINDOW - 1} PRECEDING AND CURRENT ROW) AS moving_mean,
        count(*) OVER (ORDER BY premiered, season ROWS BETWEEN {TREND_WINDOW - 1} PRECEDING AND CURRENT ROW) AS seasons_in_window
 FROM m"""
+
+
+def tribe_status_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reaction scores by the tribe phase (original, swapped, merged) recorded
+    on the first vote-log line of the council where the person left."""
+    history = read_table(spark, base_dir, "vote_history")
+    numbered = number_eliminations(history)
+    phases = history.select(F.col("line_no").alias("first_line"), "tribe_status")
+    lookup = enrich(numbered.join(phases, "first_line", "left").drop("first_line"),
+                    read_table(spark, base_dir, "castaway_details").select(*BIOGRAPHY),
+                    "voted_out_id", "castaway_id")
+    rs = score_reactions(read_table(spark, base_dir, "reaction_sheet"), lookup,
+                         lookup_carry=["tribe_status"])
+    return rs.groupBy("tribe_status").agg(
+        F.count(F.lit(1)).alias("reactions"), _mean().alias("mean_ack_score"),
+        F.avg(F.col("acknowledge").cast("double")).alias("acknowledged"))
+
+
+def jury_phase_reactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reaction scores of people voted out before the jury phase against those
+    who joined the jury: with n_cast, n_finalists and n_jury of the US season,
+    the last n_jury people voted out before the final are jurors. Seasons
+    without those facts form the null phase."""
+    rs = scored_reactions(spark, base_dir).withColumn("_season", F.col("season").cast("long"))
+    facts = _us_seasons(spark, base_dir).select(
+        F.col("season").alias("_season"), "n_cast", "n_finalists", "n_jury")
+    first_juror = F.col("n_cast") - F.col("n_finalists") - F.col("n_jury") + 1
+    phase = F.when(first_juror.isNull(), F.lit(None)) \
+        .when(F.col("vote") >= first_juror, F.lit("jury")).otherwise(F.lit("pre_jury"))
+    return rs.join(facts, "_season", "left").groupBy(phase.alias("phase")).agg(
+        F.count(F.lit(1)).alias("reactions"), _mean().alias("mean_ack_score"),
+        F.avg(F.col("acknowledge").cast("double")).alias("acknowledged"))
+
+
+TRIBE_STATUS_SCORES_SQL = f"""WITH {ELIMINATION_ORDER_CTE},
+phased AS (SELECT e.*, h.tribe_status FROM elimination_order e LEFT JOIN vote_history h ON h.line_no = e.first_line),
+lookup AS (SELECT p.season, p.vote, p.episode, p.tribe_status, d.castaway_id FROM phased p
+           JOIN castaway_details d ON p.voted_out_id IS NOT DISTINCT FROM d.castaway_id),
+r AS (SELECT l.tribe_status, {is_true('s.acknowledge')} AS acknowledge, {score('s.')} AS ack_score
+      FROM reaction_sheet s JOIN lookup l ON s.season = TRY_CAST(l.season AS DOUBLE) AND s.vote = l.vote)
+SELECT tribe_status, count(*) AS reactions, avg(ack_score) AS mean_ack_score,
+       avg(CAST(acknowledge AS DOUBLE)) AS acknowledged
+FROM r GROUP BY tribe_status"""
+
+JURY_PHASE_REACTIONS_SQL = f"""WITH {REACTIONS_CTE},
+j AS (SELECT r.*, s.n_cast - s.n_finalists - s.n_jury + 1 AS first_juror FROM reactions r
+      LEFT JOIN seasons s ON s.version = 'US' AND s.season = CAST(r.season AS BIGINT))
+SELECT CASE WHEN first_juror IS NULL THEN NULL WHEN vote >= first_juror THEN 'jury' ELSE 'pre_jury' END AS phase,
+       count(*) AS reactions, avg(ack_score) AS mean_ack_score, avg(CAST(acknowledge AS DOUBLE)) AS acknowledged
+FROM j GROUP BY 1"""

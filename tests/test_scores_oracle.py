@@ -22,6 +22,8 @@ CASES = [
     (scores.season_ranking, scores.SEASON_RANKING_SQL),
     (scores.top_seasons, scores.TOP_SEASONS_SQL),
     (scores.season_trend, scores.SEASON_TREND_SQL),
+    (scores.tribe_status_scores, scores.TRIBE_STATUS_SCORES_SQL),
+    (scores.jury_phase_reactions, scores.JURY_PHASE_REACTIONS_SQL),
 ]
 
 
