@@ -77,3 +77,30 @@ def global_row_number(df: DataFrame, order: list[str], name: str) -> DataFrame:
     numbered = tagged.join(F.broadcast(offsets), "_part")
     return numbered.select(*df.columns, (F.col("_base") + F.col("_id") - F.col("_first") + 1)
                            .cast("long").alias(name))
+
+
+def next_within(df: DataFrame, keys: list[str], order: list[str], value: str, name: str,
+                chunk: F.Column) -> DataFrame:
+    """Adds ``name``: ``value`` of the next row of the same ``keys`` group in
+    ``order`` (null for the last row).
+
+    ``chunk`` must never decrease along ``order`` within a group (for example
+    the day of a timestamp leading ``order``). Rows are ordered within
+    (group, chunk) in parallel, so a group with very many rows is spread over
+    many tasks; the last row of a chunk takes the first value of the group's
+    next chunk, from a table of one row per (group, chunk)."""
+    chunked = df.withColumn("_chunk", chunk)
+    local = chunked.withColumn(
+        "_next", F.lead(value).over(Window.partitionBy(*keys, "_chunk").orderBy(*order))) \
+        .alias("l")
+    firsts = chunked.groupBy(*keys, "_chunk").agg(
+        F.min(F.struct(*order, F.col(value).alias("_v"))).alias("_first"))
+    after = firsts.withColumn("_after", F.lead("_first._v").over(
+        Window.partitionBy(*keys).orderBy("_chunk"))).drop("_first").alias("o")
+    on = reduce(lambda a, b: a & b,
+                [F.col(f"l.{c}").eqNullSafe(F.col(f"o.{c}")) for c in keys + ["_chunk"]])
+    joined = local.join(after, on, "inner")
+    # Keys from both sides, as in sequence_within, so both branches keep one plan.
+    out = [F.coalesce(F.col(f"l.{c}"), F.col(f"o.{c}")).alias(c) if c in keys
+           else F.col(f"l.{c}") for c in df.columns]
+    return joined.select(*out, F.coalesce(F.col("l._next"), F.col("o._after")).alias(name))

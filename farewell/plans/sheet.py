@@ -4,12 +4,13 @@ entries, and the current (upserted) reactions at any time."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farewell.functions import decode_flag, flag_score
 from farewell.functions.time import parse_instant, utc_date, utc_midnight
 from farewell.operators import latest_per_key
+from farewell.operators.sequence import next_within
 from farewell.plans.lookup import build_lookup
 from farewell.plans.reactions import FLAGS, SCORED_FLAGS, score_reactions
 from farewell.plans.sql import is_true, reactions_cte, score
@@ -63,12 +64,17 @@ def duplicate_sheet_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def versions(sheet: DataFrame) -> DataFrame:
-    """Every entry of a non-null key with the span in which it was current."""
-    keyed = sheet.where(F.col("season").isNotNull() & F.col("vote").isNotNull())
-    nxt = F.lead("entered_at").over(Window.partitionBy(*KEY).orderBy(*ENTRY_ORDER))
-    return _score(keyed).select(
+    """Every entry of a non-null key with the span in which it was current.
+
+    The next entry's time is found per key and UTC day in parallel, so a key
+    corrected very many times is not sorted in one task."""
+    keyed = _score(sheet.where(F.col("season").isNotNull() & F.col("vote").isNotNull())) \
+        .select(*KEY, *ENTRY_ORDER, "ack_score")
+    day = F.floor(F.unix_micros("entered_at") / F.lit(86_400_000_000))
+    linked = next_within(keyed, KEY, ENTRY_ORDER, "entered_at", "valid_to", day)
+    return linked.select(
         "season", "vote", "sheet_row", F.col("entered_at").alias("valid_from"),
-        nxt.alias("valid_to"), nxt.isNull().alias("is_current"), "ack_score")
+        "valid_to", F.col("valid_to").isNull().alias("is_current"), "ack_score")
 
 
 def reaction_versions(spark: SparkSession, base_dir: str) -> DataFrame:

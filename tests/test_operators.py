@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from farewell.operators import distinct_first, enrich, has_match, latest_per_key, sequence_within
-from farewell.operators.sequence import global_row_number
+from farewell.operators.sequence import global_row_number, next_within
 from tests.conftest import rows_of
 
 
@@ -60,3 +60,13 @@ def test_global_row_number(spark):
     got = global_row_number(df, ["k"], "n")
     assert got.where(F.col("n") != F.col("k") + 1).count() == 0
     assert got.count() == 3000
+
+
+def test_next_within_across_chunks(spark):
+    # A hot key with rows over many chunks, ties inside a chunk, and a null key.
+    rows = [("hot", t, r) for t in range(0, 300, 7) for r in (1, 2)] + [("cold", 5, 1)] + \
+           [(None, 3, 1), (None, 9, 2)]
+    df = spark.createDataFrame(rows, "k string, t long, r long")
+    got = next_within(df, ["k"], ["t", "r"], "t", "nxt", F.floor(F.col("t") / 50))
+    want = df.withColumn("nxt", F.lead("t").over(Window.partitionBy("k").orderBy("t", "r")))
+    assert rows_of(got) == rows_of(want)
