@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farewell.runtime import shared_dir
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Labels every node with the smallest node of its connected component.
@@ -19,6 +21,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     changed flag, so the lineage stays one round deep, a lost executor
     recomputes one round, and the convergence test reads only the
     checkpoint. Returns ``node`` and ``component``."""
+    shared_dir(edges.sparkSession)
     links = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
         .distinct().checkpoint()

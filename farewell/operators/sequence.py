@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farewell.runtime import shared_dir
+
 # Width, in positions of the order column, of the ranges a group is numbered
 # in. A range holds at most this many rows when the order column is unique, so
 # one task never sorts more than that, however large the group.
@@ -68,6 +70,7 @@ def global_row_number(df: DataFrame, order: list[str], name: str) -> DataFrame:
     by the partition count) are added. The sorted rows are checkpointed first
     so the counts and the rows come from the same partitioning. Ties in
     ``order`` are broken arbitrarily."""
+    shared_dir(df.sparkSession)
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = ranged.select("*", F.spark_partition_id().alias("_part"),
                            F.monotonically_increasing_id().alias("_id")).checkpoint()
