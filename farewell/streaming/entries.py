@@ -101,9 +101,11 @@ def start_windowed_scores_stream(spark: SparkSession, source: str, table: str, c
                                  files_per_batch: int | None = None,
                                  available_now: bool = True) -> StreamingQuery:
     """Streams sheet files into per-window entry counts and mean scores by
-    ``entered_at``. An entry older than the newest seen minus ``lateness``
-    when it arrives is dropped; a window is written once the watermark passes
-    its end, so each closed window is written exactly once."""
+    ``entered_at``. The watermark trails the newest entry seen by
+    ``lateness``; an entry behind it is dropped (Spark applies a batch's
+    watermark to input from the next batch but one, and never drops an entry
+    within the bound). A window is written once the watermark passes its end,
+    so each closed window is written exactly once."""
     sheet = file_stream(spark, source, schemas.struct(schemas.REACTION_SHEET), files_per_batch)
     scored = sheet.withColumn("ack_score", flag_score([decode_flag(c) for c in SCORED_FLAGS]))
     windows = scored.withWatermark("entered_at", lateness).groupBy(

@@ -68,3 +68,19 @@ def test_stopped_run_is_never_current(spark, small):
     from farewell.sources.publish import new_run_id, publish
     publish(lookup.vote_off_lookup(spark, small).where(F.lit(False)), base, new_run_id(), "lookup")
     assert current_run(spark, base) == good
+
+
+def test_split_and_write_sets_failures_aside(spark, odd):
+    from farewell.plans import validation
+    from farewell.plans.lookup import number_eliminations
+    sheet = spark.read.parquet(f"{odd}/reaction_sheet.parquet")
+    reasons = validation.sheet_reasons(
+        sheet, number_eliminations(spark.read.parquet(f"{odd}/vote_history.parquet")))
+    clean, quarantine = new_location(spark, "clean"), new_location(spark, "quarantine")
+    validation.split_and_write(sheet, reasons, "sheet_row", clean, quarantine)
+    clean_rows = spark.read.parquet(clean)
+    held = spark.read.parquet(quarantine)
+    failing = {r.sheet_row for r in reasons.select("sheet_row").distinct().collect()}
+    assert {r.sheet_row for r in clean_rows.select("sheet_row").collect()}.isdisjoint(failing)
+    assert clean_rows.count() + len(failing) == sheet.count()
+    assert held.count() == reasons.count() and "reason" in held.columns

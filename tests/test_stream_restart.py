@@ -1,6 +1,8 @@
 """Streams stopped part way and resumed from their checkpoint end where an
 uninterrupted run ends; batch-wise upserts equal one pass."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -109,3 +111,22 @@ def test_upsert_in_batches_equals_one_pass(spark, request, which):
         current = upsert_batch(current, part)
     one = latest_per_key(sheet, ["season", "vote"], ["entered_at", "sheet_row"])
     assert rows_of(current) == rows_of(one)
+
+
+def test_watermark_drops_entries_that_arrive_too_late(spark, small, sheet_parts):
+    from farewell.streaming import read_windowed_scores, start_windowed_scores_stream
+    newest, oldest = sheet_parts[-1], sheet_parts[0]
+    source, table = new_location(spark, "src"), new_location(spark, "windows")
+    # Newest entries first, then newer-middle ones, then entries years older
+    # than the lateness bound: the bound seen after the first batch applies
+    # to input from the third batch on.
+    _deliver([newest, sheet_parts[-2], oldest], source)
+    run_to_end(start_windowed_scores_stream(spark, source, table, new_location(spark, "ckpt"),
+                                            files_per_batch=1))
+    got = read_windowed_scores(spark, table)
+    start_of_newest = newest.agg(F.min("entered_at")).first()[0]
+    old_end = oldest.agg(F.max("entered_at")).first()[0]
+    assert start_of_newest - old_end > dt.timedelta(days=30)
+    assert got.where(F.col("window_end") <= F.lit(old_end)).count() == 0
+    in_time = newest.count() + sheet_parts[-2].count()
+    assert (got.agg(F.sum("entries")).first()[0] or 0) <= in_time
