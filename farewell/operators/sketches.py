@@ -54,27 +54,30 @@ def _merge(capacity: int):
     return run
 
 
-def frequent_items(items: DataFrame, item: str, capacity: int, fan_in: int = 64,
+# Merge tree: summaries of partitions merge into this many groups, then into
+# the next, then into one. With up to 4096 * 64 input partitions no merge task
+# sees more than 64 summaries.
+MERGE_LEVELS = (4096, 64, 1)
+
+
+def frequent_items(items: DataFrame, item: str, capacity: int,
                    weight: str | None = None) -> DataFrame:
     """Misra-Gries heavy hitters of column ``item`` with ``capacity`` counters.
 
     Each partition keeps at most ``capacity`` counters, updated batch by batch;
-    summaries then merge in rounds of at most ``fan_in`` at a time, so no task
-    ever holds more than ``fan_in * capacity`` counters. Each estimate
-    undercounts the true frequency by at most ``total / (capacity + 1)``.
-    Returns ``item``, ``est`` and ``total`` (the exact sum of all weights)."""
+    summaries then merge through :data:`MERGE_LEVELS`, so a merge task holds a
+    bounded number of counters. Each estimate undercounts the true frequency
+    by at most ``total / (capacity + 1)``. Returns ``item``, ``est`` and
+    ``total`` (the exact sum of all weights)."""
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     tagged = items.select(F.col(item).alias("item"), w.alias("_w"),
                           F.spark_partition_id().cast("long").alias("_part"))
     level = tagged.where(F.col("item").isNotNull()).mapInPandas(_summarize(capacity),
                                                                 _SUMMARY_SCHEMA)
-    parts = max(1, items.rdd.getNumPartitions())
-    while parts > 1:
-        parts = (parts + fan_in - 1) // fan_in
-        level = level.withColumn("part", F.col("part") % F.lit(parts)) \
+    for groups in MERGE_LEVELS:
+        level = level.withColumn("part", F.col("part") % F.lit(groups)) \
             .groupBy("part").applyInPandas(_merge(capacity), _SUMMARY_SCHEMA)
-    final = level.withColumn("part", F.lit(0).cast("long")) \
-        .groupBy("part").applyInPandas(_merge(capacity), _SUMMARY_SCHEMA)
+    final = level
     total = final.select(F.sum("total")).scalar()
     return final.where(F.col("item").isNotNull()).select(
         "item", F.col("count").alias("est"), total.alias("total"))
