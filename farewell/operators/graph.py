@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from farewell.runtime import shared_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame | None, edges: DataFrame,
+                         max_rounds: int = 100) -> DataFrame:
     """Labels every node with the smallest node of its connected component.
 
-    ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` of
-    the same type (direction is ignored). Labels form trees pointing toward
+    ``nodes`` has one column ``node`` (``None``: the endpoints of the edges);
+    ``edges`` has ``src`` and ``dst`` of the same type (direction is ignored). Labels form trees pointing toward
     smaller nodes. Each round, every edge offers the smaller of its two
     labels both to its endpoints and to the roots their labels point at
     (hooking), so whole trees merge at once; then each label jumps to its
@@ -25,6 +26,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     links = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
         .distinct().checkpoint()
+    if nodes is None:
+        nodes = both.select(F.col("src").alias("node"))
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):
         ends = both.join(labels.select(F.col("node").alias("src"), F.col("label").alias("ls")), "src") \

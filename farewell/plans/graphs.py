@@ -38,18 +38,42 @@ def castaway_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bloc_links(history: DataFrame, min_councils: int = BLOC_MIN_COUNCILS) -> DataFrame:
     """Pairs of voters of one season who cast a counted vote for the same
-    person at ``min_councils`` or more distinct councils."""
+    person at ``min_councils`` (k) or more distinct councils.
+
+    An event is a (council, target) a voter voted in. Two voters sharing k
+    events must share one outside each voter's k - 1 globally most common
+    events (prefix filtering), so candidates come only from each voter's
+    rarer events and the most crowded events never pair their voters off.
+    Candidates are then checked by counting their shared events exactly."""
+    keys = ["version_season", "council_id", "vote_id"]
     votes = history.where(F.col("castaway_id").isNotNull() & F.col("vote_id").isNotNull()
                           & (F.col("nullified") == F.lit(False))) \
-        .select("version_season", "council_id", "vote_id", "castaway_id").distinct()
-    # Pairs come only from people voting for the same target at the same
-    # council, so their number is bounded by the squares of those groups.
-    a, b = votes.alias("a"), votes.alias("b")
-    pairs = a.join(b, ["version_season", "council_id", "vote_id"]).where(
-        F.col("a.castaway_id") < F.col("b.castaway_id")).select(
-        "version_season", "council_id", F.col("a.castaway_id").alias("voter_a"),
-        F.col("b.castaway_id").alias("voter_b"))
-    together = pairs.groupBy("version_season", "voter_a", "voter_b").agg(
+        .select(*keys, "castaway_id").distinct()
+    sized = votes.join(votes.groupBy(*keys).agg(F.count(F.lit(1)).alias("_voters")), keys)
+    rank = F.struct("_voters", "council_id", "vote_id")
+    per_voter = sized.groupBy("version_season", "castaway_id").agg(
+        F.count(F.lit(1)).alias("_events"), F.max(rank).alias("_top"))
+    common = [per_voter.select("version_season", "castaway_id", "_events",
+                               F.col("_top").alias("_cut"))]
+    # The voter's k - 1 most common events, found one at a time by grouped maxima.
+    for _ in range(min_councils - 2):
+        below = sized.join(common[-1].select("version_season", "castaway_id", "_cut"),
+                           ["version_season", "castaway_id"]).where(rank < F.col("_cut"))
+        common.append(below.groupBy("version_season", "castaway_id").agg(
+            F.max(rank).alias("_cut")).join(per_voter.select(
+                "version_season", "castaway_id", "_events"), ["version_season", "castaway_id"]))
+    cut = common[-1].where(F.col("_events") >= min_councils)
+    prefix = sized.join(cut, ["version_season", "castaway_id"]).where(rank < F.col("_cut")) \
+        .select(*keys, "castaway_id")
+    a, b = prefix.alias("a"), prefix.alias("b")
+    candidates = a.join(b, keys).where(F.col("a.castaway_id") < F.col("b.castaway_id")).select(
+        "version_season", F.col("a.castaway_id").alias("voter_a"),
+        F.col("b.castaway_id").alias("voter_b")).distinct()
+    mine = votes.select(*keys, F.col("castaway_id").alias("voter_a"))
+    theirs = votes.select(*keys, F.col("castaway_id").alias("voter_b"))
+    shared = candidates.join(mine, ["version_season", "voter_a"]).join(
+        theirs, ["version_season", "voter_b", "council_id", "vote_id"], "left_semi")
+    together = shared.groupBy("version_season", "voter_a", "voter_b").agg(
         F.countDistinct("council_id").alias("councils"))
     return together.where(F.col("councils") >= min_councils)
 
@@ -65,9 +89,7 @@ def voting_blocs(spark: SparkSession, base_dir: str) -> DataFrame:
     with the bloc's smallest id and size."""
     links = bloc_links(read_table(spark, base_dir, "vote_history"))
     edges = links.select(_season_node("voter_a").alias("src"), _season_node("voter_b").alias("dst"))
-    nodes = edges.select(F.col("src").alias("node")).unionByName(
-        edges.select(F.col("dst").alias("node")))
-    labels = connected_components(nodes, edges)
+    labels = connected_components(None, edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("bloc_size"))
     return labels.join(sizes, "component").select(
         F.col("node.s").alias("version_season"), F.col("node.id").alias("castaway_id"),
