@@ -6,15 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farewell.functions import casefold, integer_text, strip_whitespace
-from farewell.functions import numeric_value
-from farewell.operators.sequence import global_row_number
+from farewell.functions import casefold, integer_text, numeric_value, strip_whitespace
 from farewell.operators import enrich
+from farewell.operators.sequence import global_row_number
 from farewell.plans.lookup import BIOGRAPHY, build_lookup, number_eliminations
-from farewell.plans.reactions import FLAGS, decode_flags, score_reactions, scored_reactions
+from farewell.plans.reactions import score_reactions, scored_reactions
 from farewell.plans.sql import ELIMINATION_ORDER_CTE, REACTIONS_CTE, SUMMARY_CTE, WS, is_true, score
 from farewell.plans.summary import (
-    season_totals, series_scalar, series_totals, summarize_seasons, summarize_totals,
+    season_totals, series_scalar, summarize_seasons, summarize_totals,
 )
 from farewell.runtime import read_table
 

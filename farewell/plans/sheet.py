@@ -13,7 +13,7 @@ from farewell.operators import latest_per_key
 from farewell.operators.sequence import next_within
 from farewell.plans.lookup import build_lookup
 from farewell.plans.reactions import FLAGS, SCORED_FLAGS, score_reactions
-from farewell.plans.sql import is_true, reactions_cte, score
+from farewell.plans.sql import reactions_cte, score
 from farewell.runtime import read_table
 
 KEY = ["season", "vote"]
