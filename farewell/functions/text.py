@@ -20,9 +20,9 @@ WHITESPACE = (r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}
 # look-behind keeps long inner runs of spaces linear instead of quadratic.
 _OUTER_WHITESPACE = rf"^{WHITESPACE}+|(?<!{WHITESPACE}){WHITESPACE}+\z"
 
-# A word: a maximal run of Unicode letters, decimal digits and apostrophes
-# holding at least one letter or digit.
-WORD = r"[\p{L}\p{Nd}']+"
+# A word: a maximal run of Unicode letters, digits (any number character) and
+# apostrophes, holding at least one letter or digit.
+WORD = r"[\p{L}\p{N}']+"
 
 
 def _col(c: Column | str) -> Column:

@@ -17,7 +17,7 @@ from farewell.runtime import read_table
 DEFAULT_TERM = "played"
 
 # Word-pattern used by the DuckDB statements below; the same as functions.text.WORD.
-_WORDS_SQL = "list_filter(regexp_extract_all(lower({x}), '[\\p{{L}}\\p{{Nd}}'']+'), lambda w: regexp_matches(w, '[^'']'))"
+_WORDS_SQL = "list_filter(regexp_extract_all(lower({x}), '[\\p{{L}}\\p{{N}}'']+'), lambda w: regexp_matches(w, '[^'']'))"
 
 
 def word_uses(quotes: DataFrame, text: str = "ack_quote_clean") -> DataFrame:
