@@ -13,15 +13,19 @@ def connected_components(nodes: DataFrame | None, edges: DataFrame,
     """Labels every node with the smallest node of its connected component.
 
     ``nodes`` has one column ``node`` (``None``: the endpoints of the edges);
-    ``edges`` has ``src`` and ``dst`` of the same type (direction is ignored). Labels form trees pointing toward
-    smaller nodes. Each round, every edge offers the smaller of its two
-    labels both to its endpoints and to the roots their labels point at
-    (hooking), so whole trees merge at once; then each label jumps to its
-    label's label (pointer jumping). Chains of any length settle in a
-    logarithmic number of rounds. Each round's labels are checkpointed with a
-    changed flag, so the lineage stays one round deep, a lost executor
-    recomputes one round, and the convergence test reads only the
-    checkpoint. Returns ``node`` and ``component``."""
+    ``edges`` has ``src`` and ``dst`` of the same type (direction is ignored).
+    Labels form trees pointing toward smaller nodes. Each round every node
+    takes the smallest label among itself and its neighbours, offers it to
+    the root its label points at (hooking, so whole trees merge at once), and
+    then jumps to its label's label (pointer jumping); chains of any length
+    settle in a logarithmic number of rounds.
+
+    Per round only the edge join and the offers to destinations (combined
+    map-side) move edge-sized data; hooking and jumping work on node-sized
+    tables. Labels are checkpointed each round with a changed flag: the
+    lineage stays one round deep, a lost executor recomputes one round, and
+    the convergence test reads only the checkpoint. Returns ``node`` and
+    ``component``."""
     shared_dir(edges.sparkSession)
     links = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
@@ -30,21 +34,20 @@ def connected_components(nodes: DataFrame | None, edges: DataFrame,
         nodes = both.select(F.col("src").alias("node"))
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):
-        ends = both.join(labels.select(F.col("node").alias("src"), F.col("label").alias("ls")), "src") \
-            .join(labels.select(F.col("node").alias("dst"), F.col("label").alias("ld")), "dst")
-        smaller = F.least("ls", "ld")
-        offers = ends.select(F.explode(F.array(
-            F.struct(F.col("src").alias("node"), smaller.alias("label")),
-            F.struct(F.col("ls").alias("node"), smaller.alias("label")))).alias("o")) \
-            .select("o.node", "o.label", F.lit(None).alias("old"))
-        best = labels.select("node", "label", F.col("label").alias("old")).unionByName(offers) \
-            .groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old")) \
+        sent = both.join(labels.withColumnRenamed("node", "src"), "src") \
+            .groupBy("dst").agg(F.min("label").alias("offer"))
+        mine = labels.join(sent.withColumnRenamed("dst", "node"), "node", "left") \
+            .select("node", F.least("label", F.coalesce("offer", "label")).alias("best"),
+                    F.col("label").alias("old"))
+        offers = mine.select("node", F.col("best").alias("label"), "old").unionByName(
+            mine.select(F.col("old").alias("node"), F.col("best").alias("label"),
+                        F.lit(None).alias("old")))
+        best = offers.groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old")) \
             .where(F.col("old").isNotNull())
         pointers = best.select(F.col("node").alias("_to"), F.col("label").alias("_to_label"))
         jumped = best.join(pointers, F.col("label") == F.col("_to"), "left").select(
             "node", F.least("label", F.coalesce("_to_label", "label")).alias("label"), "old")
-        labels = jumped.withColumn("changed", F.col("label") != F.col("old")) \
-            .drop("old").checkpoint()
+        labels = jumped.withColumn("changed", F.col("label") != F.col("old")).checkpoint()
         if labels.where("changed").limit(1).count() == 0:
             break
         labels = labels.drop("changed")
