@@ -4,63 +4,77 @@ Lines arrive in ascending line_no. A batch's US eliminations that were not
 seen before are numbered after the largest number already given in their
 season, in order of their first line, and appended; earlier numbers never
 change, and repeated or late-resent lines add nothing.
+
+Whether an elimination was seen before is kept as stream state per
+elimination, and the largest number given per season as a small table, so a
+micro-batch costs in proportion to its own lines, not to the history.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from farewell.operators import distinct_first, enrich, sequence_within
+from farewell.operators import enrich, sequence_within
 from farewell.plans import schemas
 from farewell.plans.lookup import BIOGRAPHY, ELIMINATION, LOOKUP_COLUMNS, ORDER_COLUMNS
 from farewell.streaming.common import file_stream, read_epochs, write_epoch
 
-_ORDER_DDL = ("season STRING, season_name STRING, episode STRING, voted_out STRING, "
-              "voted_out_id STRING, version STRING, vote BIGINT, first_line BIGINT")
+_NEW_DDL = ("season STRING, season_name STRING, episode STRING, voted_out STRING, "
+            "voted_out_id STRING, version STRING, first_line BIGINT")
+_TOPS_DDL = "season STRING, top BIGINT"
+
+
+def _first_sighting(key: tuple, batches: Iterator[pd.DataFrame],
+                    state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emits an elimination once, with its first line, the first time it is seen."""
+    if state.exists:
+        return
+    first = min(int(pdf["line_no"].min()) for pdf in batches)
+    state.update((first,))
+    yield pd.DataFrame([list(key) + [first]], columns=ELIMINATION + ["first_line"])
 
 
-def extend_lookup(known: DataFrame, lines: DataFrame, version: str = "US") -> DataFrame:
-    """The eliminations of ``lines`` missing from ``known``, numbered on from
-    the largest ``vote`` of ``known`` in each season."""
-    log = lines.where(F.col("version") == F.lit(version)).select(*ELIMINATION, "line_no")
-    tuples = distinct_first(log, ELIMINATION, "line_no", "first_line")
-    same = reduce(lambda a, b: a & b, [tuples[c].eqNullSafe(known[c]) for c in ELIMINATION])
-    new = tuples.join(known.select(*ELIMINATION), same, "left_anti")
+def extend_lookup(new: DataFrame, tops: DataFrame) -> DataFrame:
+    """Numbers newly seen eliminations per season after the season's ``top``."""
     ranked = sequence_within(new, ["season"], "first_line", "_rank")
-    # One row per season: small next to the lines, broadcast when AQE sees so.
-    tops = known.where(F.col("season").isNotNull()).groupBy("season").agg(
-        F.max("vote").alias("_top"))
     numbered = ranked.join(tops, "season", "left").withColumn(
-        "vote", F.col("_rank") + F.coalesce(F.col("_top"), F.lit(0)))
+        "vote", F.col("_rank") + F.coalesce(F.col("top"), F.lit(0)))
     return numbered.select(*ORDER_COLUMNS)
 
 
 def start_lookup_stream(spark: SparkSession, source: str, details: DataFrame, table: str,
                         checkpoint: str, files_per_batch: int | None = None,
-                        available_now: bool = True) -> StreamingQuery:
+                        version: str = "US", available_now: bool = True) -> StreamingQuery:
     """Streams vote-log files (named in line order) into the numbered
-    eliminations table and the lookup table beside it (``{table}/lookup``).
+    eliminations (``{table}/eliminations``), the lookup (``{table}/lookup``)
+    and the largest number per season (``{table}/tops``).
 
-    Batch N reads only epochs before N, so a replayed batch numbers the same
-    eliminations again and overwrites its own epoch."""
+    Batch N reads only the tops of earlier epochs, so a replayed batch numbers
+    the same eliminations again and overwrites its own epoch."""
     lines = file_stream(spark, source, schemas.struct(schemas.VOTE_HISTORY), files_per_batch)
-    orders = f"{table.rstrip('/')}/eliminations"
-    lookups = f"{table.rstrip('/')}/lookup"
+    new = lines.where(F.col("version") == F.lit(version)).select(*ELIMINATION, "line_no") \
+        .groupBy(*ELIMINATION).applyInPandasWithState(
+            _first_sighting, _NEW_DDL, "first_line long", "append", GroupStateTimeout.NoTimeout)
+    root = table.rstrip("/")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        known = read_epochs(spark, orders, schemas.struct(_ORDER_DDL)).where(
-            F.col("epoch") < epoch_id).drop("epoch")
-        write_epoch(extend_lookup(known, batch), orders, epoch_id)
-        written = spark.read.parquet(f"{orders}/epoch={epoch_id}")
-        write_epoch(enrich(written.drop("first_line"), details.select(*BIOGRAPHY),
+        earlier = read_epochs(spark, f"{root}/tops", schemas.struct(_TOPS_DDL)).where(
+            F.col("epoch") < epoch_id).groupBy("season").agg(F.max("top").alias("top"))
+        write_epoch(extend_lookup(batch, earlier), f"{root}/eliminations", epoch_id)
+        added = spark.read.parquet(f"{root}/eliminations/epoch={epoch_id}")
+        write_epoch(added.where(F.col("season").isNotNull()).groupBy("season").agg(
+            F.max("vote").alias("top")), f"{root}/tops", epoch_id)
+        write_epoch(enrich(added.drop("first_line"), details.select(*BIOGRAPHY),
                            "voted_out_id", "castaway_id").select(*LOOKUP_COLUMNS),
-                    lookups, epoch_id)
+                    f"{root}/lookup", epoch_id)
 
-    writer = lines.writeStream.outputMode("append").foreachBatch(write) \
+    writer = new.writeStream.outputMode("append").foreachBatch(write) \
         .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
