@@ -5,39 +5,26 @@ seen before are numbered after the largest number already given in their
 season, in order of their first line, and appended; earlier numbers never
 change, and repeated or late-resent lines add nothing.
 
-Whether an elimination was seen before is kept as stream state per
-elimination, and the largest number given per season as a small table, so a
-micro-batch costs in proportion to its own lines, not to the history.
+Each elimination's first line is kept as streaming-aggregation state. Lines
+arrive in ascending order, so an elimination emitted by a batch is new
+exactly when its first line lies beyond the largest first line stored so
+far; that number and the largest vote per season are small epoch tables, so
+a micro-batch costs in proportion to its own lines, not to the history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from farewell.operators import enrich, sequence_within
 from farewell.plans import schemas
 from farewell.plans.lookup import BIOGRAPHY, ELIMINATION, LOOKUP_COLUMNS, ORDER_COLUMNS
 from farewell.streaming.common import file_stream, read_epochs, write_epoch
 
-_NEW_DDL = ("season STRING, season_name STRING, episode STRING, voted_out STRING, "
-            "voted_out_id STRING, version STRING, first_line BIGINT")
 _TOPS_DDL = "season STRING, top BIGINT"
-
-
-def _first_sighting(key: tuple, batches: Iterator[pd.DataFrame],
-                    state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emits an elimination once, with its first line, the first time it is seen."""
-    if state.exists:
-        return
-    first = min(int(pdf["line_no"].min()) for pdf in batches)
-    state.update((first,))
-    yield pd.DataFrame([list(key) + [first]], columns=ELIMINATION + ["first_line"])
+_MARK_DDL = "last_first_line BIGINT"
 
 
 def extend_lookup(new: DataFrame, tops: DataFrame) -> DataFrame:
@@ -55,26 +42,31 @@ def start_lookup_stream(spark: SparkSession, source: str, details: DataFrame, ta
     eliminations (``{table}/eliminations``), the lookup (``{table}/lookup``)
     and the largest number per season (``{table}/tops``).
 
-    Batch N reads only the tops of earlier epochs, so a replayed batch numbers
-    the same eliminations again and overwrites its own epoch."""
+    Batch N reads only the tops and marks of earlier epochs, so a replayed
+    batch numbers the same eliminations again and overwrites its own epoch."""
     lines = file_stream(spark, source, schemas.struct(schemas.VOTE_HISTORY), files_per_batch)
-    new = lines.where(F.col("version") == F.lit(version)).select(*ELIMINATION, "line_no") \
-        .groupBy(*ELIMINATION).applyInPandasWithState(
-            _first_sighting, _NEW_DDL, "first_line long", "append", GroupStateTimeout.NoTimeout)
+    seen = lines.where(F.col("version") == F.lit(version)).groupBy(*ELIMINATION).agg(
+        F.min("line_no").alias("first_line"))
     root = table.rstrip("/")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
+        marks = read_epochs(spark, f"{root}/marks", schemas.struct(_MARK_DDL)).where(
+            F.col("epoch") < epoch_id)
+        last = marks.select(F.max("last_first_line")).scalar()
+        new = batch.where(F.col("first_line") > F.coalesce(last, F.lit(-(2 ** 63))))
         earlier = read_epochs(spark, f"{root}/tops", schemas.struct(_TOPS_DDL)).where(
             F.col("epoch") < epoch_id).groupBy("season").agg(F.max("top").alias("top"))
-        write_epoch(extend_lookup(batch, earlier), f"{root}/eliminations", epoch_id)
+        write_epoch(extend_lookup(new, earlier), f"{root}/eliminations", epoch_id)
         added = spark.read.parquet(f"{root}/eliminations/epoch={epoch_id}")
         write_epoch(added.where(F.col("season").isNotNull()).groupBy("season").agg(
             F.max("vote").alias("top")), f"{root}/tops", epoch_id)
+        write_epoch(added.agg(F.max("first_line").alias("last_first_line")), f"{root}/marks",
+                    epoch_id)
         write_epoch(enrich(added.drop("first_line"), details.select(*BIOGRAPHY),
                            "voted_out_id", "castaway_id").select(*LOOKUP_COLUMNS),
                     f"{root}/lookup", epoch_id)
 
-    writer = new.writeStream.outputMode("append").foreachBatch(write) \
+    writer = seen.writeStream.outputMode("update").foreachBatch(write) \
         .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
