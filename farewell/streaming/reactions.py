@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from farewell.functions import decode_flag, flag_score, numeric_value
 from farewell.operators import latest_per_key
 from farewell.plans import schemas
-from farewell.plans.reactions import FLAGS, REACTION_COLUMNS, SCORED_FLAGS, score_reactions
+from farewell.plans.reactions import REACTION_COLUMNS, SCORED_FLAGS, score_reactions
 from farewell.streaming.common import file_stream, read_epochs, write_epoch
 
 KEY = ["season", "vote"]
@@ -140,6 +140,3 @@ def upsert_batch(current_sheet: DataFrame | None, batch: DataFrame) -> DataFrame
     merged = batch if current_sheet is None else current_sheet.unionByName(batch)
     return latest_per_key(merged, KEY, _VERSION)
 
-
-__all__ = ["FLAGS", "start_reactions_stream", "read_current_reactions",
-           "start_season_scores_stream", "read_season_scores", "upsert_batch"]
