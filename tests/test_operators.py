@@ -70,3 +70,14 @@ def test_next_within_across_chunks(spark):
     got = next_within(df, ["k"], ["t", "r"], "t", "nxt", F.floor(F.col("t") / 50))
     want = df.withColumn("nxt", F.lead("t").over(Window.partitionBy("k").orderBy("t", "r")))
     assert rows_of(got) == rows_of(want)
+
+
+def test_sequence_within_many_ranges_on_the_vote_log(spark, small):
+    from farewell.plans.lookup import distinct_eliminations
+    tuples = distinct_eliminations(spark.read.parquet(f"{small}/vote_history.parquet"))
+    got = sequence_within(tuples, ["season"], "first_line", "vote", span=50)
+    want = tuples.withColumn("vote", F.row_number().over(
+        Window.partitionBy("season").orderBy("first_line")).cast("long"))
+    assert rows_of(got) == rows_of(want)
+    # The range width really split seasons into many ranges.
+    assert tuples.select(F.floor(F.col("first_line") / 50)).distinct().count() > 20
