@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,12 @@ def utc_midnight(day: Column | str) -> Column:
     return F.timestamp_micros(F.unix_date(col).cast("long") * F.lit(_MICROS_PER_DAY))
 
 
+def as_utc(text: str) -> dt.datetime:
+    """An ISO time as an aware datetime; text without a zone is read as UTC."""
+    value = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+    return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+
+
 def parse_instant(text: str) -> Column:
     """A literal instant from ISO text; text without a zone is read as UTC."""
     has_zone = text.endswith("Z") or text[-6:-5] in "+-" and text[-3:-2] == ":"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farewell.functions import decode_flag, flag_score
-from farewell.functions.time import parse_instant, utc_date, utc_midnight
+from farewell.functions.time import as_utc, parse_instant, utc_date, utc_midnight
 from farewell.operators import latest_per_key
 from farewell.operators.sequence import next_within
 from farewell.plans.lookup import build_lookup
@@ -98,7 +98,10 @@ def current_entries(sheet: DataFrame, as_of=None) -> DataFrame:
 
 def sheet_changes_between(spark: SparkSession, base_dir: str, t1: str = DEFAULT_FROM,
                           t2: str = DEFAULT_TO) -> DataFrame:
-    """Keys added, or changed in a token or the quote, between ``t1`` and ``t2``."""
+    """Keys added, or changed in a token or the quote, between ``t1`` and ``t2``
+    (ISO times, UTC unless a zone is given; ``t1`` must come first)."""
+    if as_utc(t1) >= as_utc(t2):
+        raise ValueError("t1 must be earlier than t2")
     sheet = _sheet(spark, base_dir).where(F.col("season").isNotNull() & F.col("vote").isNotNull())
     entry = F.struct(*ENTRY_ORDER, F.struct(*CONTENT).alias("content"))
     # Both snapshots come from one grouped pass: the latest entry at or
