@@ -213,6 +213,8 @@ def top_seasons(spark: SparkSession, base_dir: str) -> DataFrame:
     rs = scored_reactions(spark, base_dir)
     summary = summarize_seasons(rs, read_table(spark, base_dir, "seasons"))
     order = [F.desc("mean_ack_score"), F.asc("season")]
+    # A distributed top-k (per-partition top ten, then merged); the window
+    # below only numbers the ten rows kept.
     top = summary.orderBy(*order).limit(10)
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("long").alias("position"),
