@@ -409,3 +409,30 @@ j AS (SELECT r.*, s.n_cast - s.n_finalists - s.n_jury + 1 AS first_juror FROM re
 SELECT CASE WHEN first_juror IS NULL THEN NULL WHEN vote >= first_juror THEN 'jury' ELSE 'pre_jury' END AS phase,
        count(*) AS reactions, avg(ack_score) AS mean_ack_score, avg(CAST(acknowledge AS DOUBLE)) AS acknowledged
 FROM j GROUP BY 1"""
+
+
+def returnee_reaction_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For people with scored reactions in two or more seasons: their mean
+    score in the first and in the last of those seasons, and the change."""
+    rs = scored_reactions(spark, base_dir).withColumn("_season", F.col("season").cast("long"))
+    per_season = rs.groupBy("castaway_id", "_season").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("ack_score").alias("_sum"))
+    entry = F.struct("_season", (F.col("_sum") / F.col("_n")).alias("_mean"))
+    ends = per_season.groupBy("castaway_id").agg(
+        F.count(F.lit(1)).alias("seasons"), F.min(entry).alias("_first"), F.max(entry).alias("_last"))
+    return ends.where(F.col("seasons") >= 2).select(
+        "castaway_id", "seasons", F.col("_first._season").alias("first_season"),
+        F.col("_last._season").alias("last_season"), F.col("_first._mean").alias("first_mean"),
+        F.col("_last._mean").alias("last_mean"),
+        (F.col("_last._mean") - F.col("_first._mean")).alias("change"))
+
+
+RETURNEE_REACTION_CHANGE_SQL = f"""WITH {REACTIONS_CTE},
+p AS (SELECT castaway_id, CAST(season AS BIGINT) AS season, avg(ack_score) AS m
+      FROM reactions GROUP BY 1, 2),
+e AS (SELECT castaway_id, count(*) AS seasons, min(season) AS first_season, max(season) AS last_season
+      FROM p GROUP BY castaway_id HAVING count(*) >= 2)
+SELECT e.castaway_id, e.seasons, e.first_season, e.last_season, f.m AS first_mean, l.m AS last_mean,
+       l.m - f.m AS change
+FROM e JOIN p f ON f.castaway_id IS NOT DISTINCT FROM e.castaway_id AND f.season = e.first_season
+JOIN p l ON l.castaway_id IS NOT DISTINCT FROM e.castaway_id AND l.season = e.last_season"""

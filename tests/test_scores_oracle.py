@@ -24,6 +24,7 @@ CASES = [
     (scores.season_trend, scores.SEASON_TREND_SQL),
     (scores.tribe_status_scores, scores.TRIBE_STATUS_SCORES_SQL),
     (scores.jury_phase_reactions, scores.JURY_PHASE_REACTIONS_SQL),
+    (scores.returnee_reaction_change, scores.RETURNEE_REACTION_CHANGE_SQL),
 ]
 
 
