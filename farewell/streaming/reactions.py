@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,9 +80,9 @@ def _season_deltas(key: tuple, batches: Iterator[pd.DataFrame],
     season's score sum and row count (the old entry's share is taken back)."""
     best = None
     for pdf in batches:
-        top = pdf.sort_values(["entered_us", "sheet_row"]).iloc[-1]
-        cand = (int(top["entered_us"]), int(top["sheet_row"]), int(top["ack_score"]),
-                int(top["matches"]))
+        us, rows = pdf["entered_us"].to_numpy(), pdf["sheet_row"].to_numpy()
+        i = int(np.lexsort((rows, us))[-1])
+        cand = (int(us[i]), int(rows[i]), int(pdf["ack_score"].iat[i]), int(pdf["matches"].iat[i]))
         if best is None or cand[:2] > best[:2]:
             best = cand
     old = state.get if state.exists else None
