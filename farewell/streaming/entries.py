@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +28,14 @@ def _day_deltas(key: tuple, batches: Iterator[pd.DataFrame],
     day, and corrections. Every entry but the key's earliest (by entered_at,
     then sheet_row) is a correction; when an earlier entry arrives late, the
     previous earliest becomes a correction on its own day."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["entered_us", "sheet_row"])
+    frames = list(batches)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
     if rows.empty:
         return
-    top = rows.iloc[0]
-    head = (int(top["entered_us"]), int(top["sheet_row"]), top["entry_day"])
-    entries = rows.groupby("entry_day").size()
+    us, order = rows["entered_us"].to_numpy(), rows["sheet_row"].to_numpy()
+    i = int(np.lexsort((order, us))[0])
+    head = (int(us[i]), int(order[i]), rows["entry_day"].iat[i])
+    entries = rows["entry_day"].value_counts()
     corrections = entries.copy()
     if state.exists:
         first_us, first_row, first_day, seen = state.get
