@@ -190,3 +190,34 @@ WHERE r.entered_at > CAST(s.ended + INTERVAL {DEFAULT_LATE_DAYS} DAY AS TIMESTAM
 REACTIONS_UPSERT_SQL = f"WITH current_sheet AS {_current_sql(None)}, {reactions_cte('current_sheet')} SELECT * FROM reactions"
 
 REACTIONS_AS_OF_SQL = f"WITH current_sheet AS {_current_sql(DEFAULT_AS_OF)}, {reactions_cte('current_sheet')} SELECT * FROM reactions"
+
+
+def coder_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inter-coder agreement: for eliminations (non-null season and vote)
+    coded by two or more coders (non-null coder text, exact), each coder's
+    latest entry counts; per flag, ``keys`` is the number of such
+    eliminations and ``agreeing`` those where all coders decode it alike."""
+    sheet = _sheet(spark, base_dir).where(F.col("coder").isNotNull())
+    latest = latest_per_key(sheet.select(*KEY, "coder", *ENTRY_ORDER, *FLAGS),
+                            KEY + ["coder"], ENTRY_ORDER)
+    decoded = latest.select(*KEY, "coder", *[decode_flag(c).cast("int").alias(c) for c in FLAGS])
+    per_key = decoded.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("_coders"),
+        *[(F.min(c) == F.max(c)).alias(c) for c in FLAGS]).where(F.col("_coders") >= 2)
+    pairs = ", ".join(f"'{c}', `{c}`" for c in FLAGS)
+    long = per_key.selectExpr(f"stack({len(FLAGS)}, {pairs}) AS (flag, agree)")
+    return long.groupBy("flag").agg(F.count(F.lit(1)).alias("keys"),
+                                    F.count_if("agree").alias("agreeing")) \
+        .withColumn("agreement", F.col("agreeing") / F.col("keys"))
+
+
+CODER_AGREEMENT_SQL = f"""
+WITH l AS (SELECT * FROM reaction_sheet WHERE season IS NOT NULL AND vote IS NOT NULL AND coder IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY season, vote, coder ORDER BY entered_at DESC, sheet_row DESC) = 1),
+k AS (SELECT season, vote, count(*) AS coders,
+             {', '.join(f"min(CAST({c} IS NOT DISTINCT FROM 'TRUE' AS INT)) = max(CAST({c} IS NOT DISTINCT FROM 'TRUE' AS INT)) AS {c}" for c in FLAGS)}
+      FROM l GROUP BY season, vote HAVING count(*) >= 2),
+u AS ({' UNION ALL '.join(f"SELECT '{c}' AS flag, {c} AS agree FROM k" for c in FLAGS)})
+SELECT flag, count(*) AS keys, count(*) FILTER (WHERE agree) AS agreeing,
+       (count(*) FILTER (WHERE agree)) / count(*) AS agreement
+FROM u GROUP BY flag"""

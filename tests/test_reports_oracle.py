@@ -27,6 +27,7 @@ CASES = [
     (sheet.late_sheet_entries, sheet.LATE_SHEET_ENTRIES_SQL),
     (sheet.reactions_upsert, sheet.REACTIONS_UPSERT_SQL),
     (sheet.reactions_as_of, sheet.REACTIONS_AS_OF_SQL),
+    (sheet.coder_agreement, sheet.CODER_AGREEMENT_SQL),
     (validation.sheet_validation, validation.SHEET_VALIDATION_SQL),
     (validation.history_validation, validation.HISTORY_VALIDATION_SQL),
     (validation.details_validation, validation.DETAILS_VALIDATION_SQL),
