@@ -165,3 +165,30 @@ SELECT h.version, f.country, h.seasons, h.councils, h.eliminated, h.lines FROM (
          count(DISTINCT voted_out_id) AS eliminated, count(*) AS lines
   FROM vote_history GROUP BY version) h
 LEFT JOIN franchises f ON f.version = h.version"""
+
+
+# The immunity value of a voter holding a hidden immunity idol.
+HIDDEN_IMMUNITY = "Hidden"
+
+
+def idol_councils(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Councils where someone held a hidden immunity idol: who left, how many
+    people held one, and how many votes were nullified. Repeated lines count
+    once; all franchises count."""
+    lines = distinct_lines(_log(spark, base_dir))
+    hidden = F.col("immunity") == F.lit(HIDDEN_IMMUNITY)
+    grouped = lines.groupBy("council_id").agg(
+        F.bool_or(F.coalesce(hidden, F.lit(False))).alias("_idol"),
+        F.max("version_season").alias("version_season"), F.max("episode").alias("episode"),
+        F.max("voted_out_id").alias("voted_out_id"),
+        F.countDistinct(F.when(hidden, F.col("castaway_id"))).alias("idol_holders"),
+        F.count_if(F.col("vote_id").isNotNull() & F.col("nullified")).alias("nullified_votes"))
+    return grouped.where("_idol").drop("_idol")
+
+
+IDOL_COUNCILS_SQL = f"""WITH {_DISTINCT}
+SELECT council_id, max(version_season) AS version_season, max(episode) AS episode,
+       max(voted_out_id) AS voted_out_id,
+       count(DISTINCT CASE WHEN immunity = '{HIDDEN_IMMUNITY}' THEN castaway_id END) AS idol_holders,
+       count(*) FILTER (WHERE vote_id IS NOT NULL AND nullified) AS nullified_votes
+FROM d GROUP BY council_id HAVING bool_or(coalesce(immunity = '{HIDDEN_IMMUNITY}', false))"""

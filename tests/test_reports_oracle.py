@@ -19,6 +19,7 @@ CASES = [
     (councils.votes_received, councils.VOTES_RECEIVED_SQL),
     (councils.voter_accuracy, councils.VOTER_ACCURACY_SQL),
     (councils.franchise_summary, councils.FRANCHISE_SUMMARY_SQL),
+    (councils.idol_councils, councils.IDOL_COUNCILS_SQL),
     (sheet.token_profile, sheet.TOKEN_PROFILE_SQL),
     (sheet.coder_scores, sheet.CODER_SCORES_SQL),
     (sheet.duplicate_sheet_keys, sheet.DUPLICATE_SHEET_KEYS_SQL),
