@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farewell.runtime import ship_package
+
 _SUMMARY_SCHEMA = "item string, count long, total long, part long"
 
 
@@ -69,6 +71,7 @@ def frequent_items(items: DataFrame, item: str, capacity: int,
     bounded number of counters. Each estimate undercounts the true frequency
     by at most ``total / (capacity + 1)``. Returns ``item``, ``est`` and
     ``total`` (the exact sum of all weights)."""
+    ship_package(items.sparkSession)
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     tagged = items.select(F.col(item).alias("item"), w.alias("_w"),
                           F.spark_partition_id().cast("long").alias("_part"))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,3 +62,27 @@ def shared_dir(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under :func:`shared_dir` for one run of a job."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable by Python workers, once per application.
+
+    Jobs that run pandas functions on executors need the package there; a
+    zip of it is staged on the driver and handed to ``addPyFile``, which
+    serves it to every executor (also ones started later)."""
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    staged = os.path.join(tempfile.mkdtemp(prefix="farewell-package-"), "farewell.zip")
+    with zipfile.ZipFile(staged, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    archive.write(path, os.path.relpath(path, os.path.dirname(package)))
+    sc.addPyFile(staged)
+    _SHIPPED.add(sc.applicationId)

@@ -16,6 +16,7 @@ from farewell.functions import decode_flag, flag_score
 from farewell.functions.time import utc_date
 from farewell.plans import schemas
 from farewell.plans.reactions import SCORED_FLAGS
+from farewell.runtime import ship_package
 from farewell.streaming.common import file_stream, read_epochs, write_epoch
 
 _DAY_DELTAS = "entry_day date, d_entries long, d_keys long, d_corrections long"
@@ -66,6 +67,7 @@ def start_daily_entries_stream(spark: SparkSession, source: str, table: str, che
     """Streams sheet files into per-day changes of entries, distinct keys and
     corrections. Keyed rows go through per-key state; rows with a null key
     count as entries only. Late rows are never dropped."""
+    ship_package(spark)
     sheet = file_stream(spark, source, schemas.struct(schemas.REACTION_SHEET), files_per_batch) \
         .withColumn("entry_day", utc_date("entered_at"))
     has_key = F.col("season").isNotNull() & F.col("vote").isNotNull()

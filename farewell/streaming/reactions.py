@@ -20,6 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from farewell.functions import decode_flag, flag_score, numeric_value
 from farewell.operators import latest_per_key
 from farewell.plans import schemas
+from farewell.runtime import ship_package
 from farewell.plans.reactions import REACTION_COLUMNS, SCORED_FLAGS, score_reactions
 from farewell.streaming.common import file_stream, read_epochs, write_epoch
 
@@ -104,6 +105,7 @@ def start_season_scores_stream(spark: SparkSession, source: str, lookup: DataFra
     per-key state remembers the current entry's contribution, and a newer
     entry emits the difference. Each batch's changes are one epoch of
     ``table``; :func:`read_season_scores` adds them up."""
+    ship_package(spark)
     sheet = file_stream(spark, source, schemas.struct(schemas.REACTION_SHEET), files_per_batch)
     matches = lookup.groupBy(numeric_value("season").alias("_s"), F.col("vote").alias("_v")) \
         .agg(F.count(F.lit(1)).alias("matches"))
