@@ -8,7 +8,9 @@ from __future__ import annotations
 import base64
 import os
 import re
+from itertools import chain
 
+import numpy as np
 import tiktoken
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -16,7 +18,7 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 # How the vocabulary's authors cut text before merging bytes.
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
            r"""|\s+(?!\S)|\s+""")
-CACHE_CHUNKS = 500_000
+CACHE_CHUNKS = 300_000
 IRREGULAR = re.compile(r"\s\s|[^\S \n]|^\s|\s$")
 
 
@@ -27,12 +29,12 @@ def read_ranks(path: str | None = None) -> bytes:
 
 
 class Tokenizer:
-    """Encodes and counts tokens; the encoding is built on first use in a process."""
+    """Encodes text and counts its tokens; the encoding is built on first use in a process."""
 
     def __init__(self, ranks: bytes):
         self.ranks = ranks
         self._encoding: tiktoken.Encoding | None = None
-        self._counts: dict[str, int] = {}
+        self._known: dict[str, tuple[int, ...]] = {}
 
     def __getstate__(self) -> bytes:
         return self.ranks
@@ -49,23 +51,30 @@ class Tokenizer:
                 "ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
         return self._encoding
 
-    def count(self, text: str) -> int:
-        """Number of tokens of ``text``.
+    def pieces(self, text: str) -> list[tuple[int, ...]]:
+        """The tokens of ``text`` in consecutive pieces.
 
-        Merges never cross from a word into the white space after it, so for
-        text with single blanks and line ends the counts of its words, each
-        with the blank before it, add up; words are remembered. Other text is
-        encoded as a whole."""
+        Merges never cross from a word into the white space after it, so text with
+        single blanks and line ends is the sum of its words, each with the blank
+        before it; words are remembered. Other text is encoded as a whole."""
+        encode = self.encoding.encode_ordinary
         if IRREGULAR.search(text):
-            return len(self.encoding.encode_ordinary(text))
+            return [tuple(encode(text))]
         first, *rest = text.replace("\n", " \n").split(" ")
-        if len(self._counts) > CACHE_CHUNKS:
-            self._counts.clear()
-        known, total = self._counts, len(self.encoding.encode_ordinary(first))
+        if len(self._known) > CACHE_CHUNKS:
+            self._known.clear()
+        known, found = self._known, [tuple(encode(first))]
         for chunk in rest:
-            n = known.get(chunk)
-            if n is None:
-                whole = chunk if chunk[:1] == "\n" else " " + chunk
-                n = known[chunk] = len(self.encoding.encode_ordinary(whole))
-            total += n
-        return total
+            piece = known.get(chunk)
+            if piece is None:
+                piece = known[chunk] = tuple(encode(chunk if chunk[:1] == "\n" else " " + chunk))
+            found.append(piece)
+        return found
+
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids of ``text``."""
+        return np.fromiter(chain.from_iterable(self.pieces(text)), dtype=np.int64)
+
+    def count(self, text: str) -> int:
+        """Number of tokens of ``text``."""
+        return sum(map(len, self.pieces(text)))
