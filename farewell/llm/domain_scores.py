@@ -35,11 +35,11 @@ class Counts(NamedTuple):
     corpus: np.ndarray
 
 
-def slots(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token: the one before it, itself, and the slot of the two."""
-    before = np.concatenate(([VOCABULARY - 1], tokens[:-1]))
-    mixed = (before * VOCABULARY + tokens).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return before, tokens, VOCABULARY + (mixed >> np.uint64(44)).astype(np.int64) % BIGRAM_SLOTS
+def ngrams(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens behind an opening one, and the slot of each bigram in them."""
+    opened = np.concatenate(([VOCABULARY - 1], tokens))
+    mixed = (opened[:-1] * VOCABULARY + tokens).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return opened, VOCABULARY + (mixed >> np.uint64(44)).astype(np.int64) % BIGRAM_SLOTS
 
 
 def count_ngrams(docs: DataFrame, tokenizer: Tokenizer) -> Counts:
@@ -56,9 +56,8 @@ def count_ngrams(docs: DataFrame, tokenizer: Tokenizer) -> Counts:
                 for text in texts:
                     tokens = tokenizer.encode(text)
                     if len(tokens):
-                        before, _, pair = slots(tokens)
-                        np.add.at(counts[int(chosen)], before, 1)
-                        np.add.at(counts[int(chosen)], pair, 1)
+                        for places in ngrams(tokens):
+                            np.add.at(counts[int(chosen)], places, 1)
         used = np.nonzero(counts.any(axis=0))[0]
         yield pd.DataFrame({"slot": used, "target": counts[1, used],
                             "corpus": counts[:, used].sum(axis=0)})
@@ -73,23 +72,33 @@ def count_ngrams(docs: DataFrame, tokenizer: Tokenizer) -> Counts:
     return counts
 
 
-def mean_loss(counts: np.ndarray, tokens: np.ndarray, own: bool) -> float:
-    """Mean negative log2 probability of ``tokens``; ``own`` says that they are part
-    of ``counts`` and must not count."""
-    before, after, pair = slots(tokens)
+class Scorer:
+    """Scores token sequences under both models."""
 
-    def seen(places: np.ndarray, members: np.ndarray) -> np.ndarray:
-        if not own:
-            return counts[places]
-        values, n = np.unique(members, return_counts=True)
-        at = np.minimum(np.searchsorted(values, places), len(values) - 1)
-        return counts[places] - np.where(values[at] == places, n[at], 0)
+    def __init__(self, counts: Counts):
+        self.counts = counts
+        self.totals = [c[:VOCABULARY].sum() for c in counts]
+        self.own = np.zeros(VOCABULARY + BIGRAM_SLOTS)
 
-    total = counts[:VOCABULARY].sum() - (len(tokens) if own else 0)
-    single = (seen(after, before) + 1) / (total + VOCABULARY)
-    joint = (np.minimum(seen(pair, pair), seen(before, before)) + BACKOFF * single) \
-        / (seen(before, before) + BACKOFF)
-    return float(-np.log2(joint).mean())
+    def own_counts(self, places: np.ndarray) -> np.ndarray:
+        """How often each of ``places`` occurs among them."""
+        np.add.at(self.own, places, 1.0)
+        found = self.own[places]
+        self.own[places] = 0
+        return found
+
+    def losses(self, tokens: np.ndarray, in_target: bool) -> list[float]:
+        """Mean negative log2 probability of ``tokens`` under the target and the
+        corpus model, without their own part in the counts."""
+        opened, pairs = ngrams(tokens)
+        own_tokens, own_pairs = self.own_counts(opened), self.own_counts(pairs)
+        found = []
+        for counts, total, own in zip(self.counts, self.totals, (in_target, True)):
+            single, both = counts[opened] - own * own_tokens, counts[pairs] - own * own_pairs
+            alone = (single[1:] + 1) / (total - own * len(opened) + VOCABULARY)
+            joint = (np.minimum(both, single[:-1]) + BACKOFF * alone) / (single[:-1] + BACKOFF)
+            found.append(float(-np.log2(joint).mean()))
+        return found
 
 
 def domain_scores(docs: DataFrame, ranks: bytes | None = None) -> DataFrame:
@@ -106,12 +115,12 @@ def domain_scores(docs: DataFrame, ranks: bytes | None = None) -> DataFrame:
     sent = spark.sparkContext.broadcast(count_ngrams(texts, tokenizer))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        scorer = Scorer(sent.value)
         for batch in batches:
             rows = []
             for text, chosen in zip(batch["text"], batch["in_target"]):
                 tokens = tokenizer.encode(text)
-                losses = (mean_loss(sent.value.target, tokens, chosen),
-                          mean_loss(sent.value.corpus, tokens, True)) if len(tokens) else (0.0, 0.0)
+                losses = scorer.losses(tokens, chosen) if len(tokens) else (0.0, 0.0)
                 rows.append((len(tokens), *losses, losses[1] - losses[0]))
             out = pd.DataFrame(rows, columns=["n_tokens", "target_loss", "corpus_loss", "score"])
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from itertools import chain
 
 import numpy as np
@@ -19,7 +18,6 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
            r"""|\s+(?!\S)|\s+""")
 CACHE_CHUNKS = 300_000
-IRREGULAR = re.compile(r"\s\s|[^\S \n]|^\s|\s$")
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -58,7 +56,7 @@ class Tokenizer:
         single blanks and line ends is the sum of its words, each with the blank
         before it; words are remembered. Other text is encoded as a whole."""
         encode = self.encoding.encode_ordinary
-        if IRREGULAR.search(text):
+        if text.split() != text.replace("\n", " ").split(" "):
             return [tuple(encode(text))]
         first, *rest = text.replace("\n", " \n").split(" ")
         if len(self._known) > CACHE_CHUNKS:
