@@ -133,7 +133,7 @@ def shard_spans(shard: pd.DataFrame, width: int) -> pd.DataFrame:
     of = np.array([known.setdefault(p, len(known)) for p in shard["words"]])
     docs = np.full(len(known), np.iinfo(np.int64).max)
     np.minimum.at(docs, of, shard["doc_id"].to_numpy())
-    holders = first_holders([np.frombuffer(p, dtype=np.uint64) for p in known], docs, width)
+    holders = first_holders([word_hashes(p) for p in known], docs, width)
     rows = []
     for doc_id, starts, k in zip(shard["doc_id"], shard["starts"], of):
         edges = np.diff((holders[k] < doc_id).astype(np.int8), prepend=0, append=0)
@@ -157,10 +157,11 @@ def repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, text, keys in zip(batch["doc_id"], batch["text"], batch["keys"]):
-                words = word_hashes(to_bytes(text))
+                data = to_bytes(text)
+                words = data.split()
                 passages: dict[tuple[int, bytes], list[int]] = {}
-                for key, _, first, last in chosen_runs(words, unit, keys):
-                    passage = words[first:last + width].tobytes()
+                for key, _, first, last in chosen_runs(word_hashes(data), unit, keys):
+                    passage = b" ".join(words[first:last + width])
                     passages.setdefault((key % shards, passage), []).append(first)
                 rows += [(shard, doc_id, starts, p) for (shard, p), starts in passages.items()]
             yield pd.DataFrame(rows, columns=["shard", "doc_id", "starts", "words"])
