@@ -6,6 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# A decimal number; the cast alone also takes '47d' and hexadecimal floats.
+NUMBER = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -14,7 +18,8 @@ def numeric_value(c: Column | str) -> Column:
     """The number written in a text column as a double, or null when the text is
     not a number. Spark's ANSI cast rejects ``'1.0'`` as an integer, so number
     keys go through double (exact up to 2^53)."""
-    return _col(c).try_cast("double")
+    text = _col(c).cast("string")
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def integer_text(c: Column | str) -> Column:

@@ -20,9 +20,9 @@ WHITESPACE = (r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}
 # look-behind keeps long inner runs of spaces linear instead of quadratic.
 _OUTER_WHITESPACE = rf"^{WHITESPACE}+|(?<!{WHITESPACE}){WHITESPACE}+\z"
 
-# A word: a maximal run of Unicode letters, digits (any number character) and
+# A word: a maximal run of Unicode letters, decimal digits and
 # apostrophes, holding at least one letter or digit.
-WORD = r"[\p{L}\p{N}']+"
+WORD = r"[\p{L}\p{Nd}']+"
 
 
 def _col(c: Column | str) -> Column:
@@ -68,20 +68,20 @@ def normalize_text(c: Column | str) -> Column:
             .otherwise(sentence_case(end_sentence(strip_wrapping(raw)))))
 
 
-# Unicode case foldings that lower-casing alone does not give: sharp s, final
-# sigma, long s and the Latin ligatures (from the Unicode CaseFolding table).
-FOLDINGS = [
-    ("ß", "ss"), ("ẞ", "ss"), ("ς", "σ"), ("ſ", "s"), ("ﬀ", "ff"), ("ﬁ", "fi"), ("ﬂ", "fl"),
-    ("ﬃ", "ffi"), ("ﬄ", "ffl"), ("ﬅ", "st"), ("ﬆ", "st"),
-]
+# Unicode full case folding: letters that fold to one character, and those that
+# fold to several, such as sharp s.
+_FOLDED = {chr(i): chr(i).casefold() for i in range(0x110000) if chr(i).casefold() != chr(i)}
+_TO_ONE = {a: b for a, b in _FOLDED.items() if len(b) == 1}
+_TO_SEVERAL = {a: b for a, b in _FOLDED.items() if len(b) > 1}
 
 
 def casefold(c: Column | str) -> Column:
     """Case folding for caseless comparison ('ß', 'SS' and 'ss' all give 'ss')."""
-    folded = F.lower(_col(c))
-    for source, target in FOLDINGS:
-        folded = F.replace(folded, F.lit(source), F.lit(target))
-    return folded
+    folded = F.translate(_col(c), "".join(_TO_ONE), "".join(_TO_ONE.values()))
+    table = F.create_map(*[F.lit(x) for pair in _TO_SEVERAL.items() for x in pair])
+    letters = F.transform(F.split(folded, ""), lambda x: F.coalesce(F.element_at(table, x), x))
+    return F.when(folded.rlike(f"[{''.join(_TO_SEVERAL)}]"), F.array_join(letters, "")) \
+        .otherwise(folded)
 
 
 def words(c: Column | str) -> Column:

@@ -20,15 +20,6 @@ def enrich(df: DataFrame, dim: DataFrame, left_on: str, right_on: str,
     return df.join(dim, df[left_on].eqNullSafe(dim[right_on]), how)
 
 
-def attach(df: DataFrame, other: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Equi-join on shared key names, keeping one copy of each key. Null keys
-    match nothing; repeated keys on either side multiply rows."""
-    clash = (set(df.columns) & set(other.columns)) - set(keys)
-    if clash:
-        raise ValueError(f"columns on both sides: {sorted(clash)}")
-    return df.join(other, keys, how)
-
-
 def has_match(df: DataFrame, other: DataFrame, pairs: list[tuple[str, str]],
               null_safe: bool = False, negate: bool = False) -> DataFrame:
     """Rows of ``df`` that have (or, with ``negate``, lack) a row in ``other``

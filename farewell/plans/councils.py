@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farewell.functions import integer_text
-from farewell.operators import has_match
 from farewell.runtime import read_table
 
 
@@ -32,35 +31,14 @@ def canonical_season_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return grouped.select("version", "season", integer_text("season").alias("canonical"), "lines")
 
 
-# Groups estimated below this many voters are counted exactly instead; at and
-# above it a 1% standard error keeps the estimate within 5% by a wide margin.
-EXACT_BELOW = 10_000
-
-
-def approx_distinct_voters(spark: SparkSession, base_dir: str, rsd: float = 0.01,
-                           exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct voters per raw (version, season): a HyperLogLog++ sketch per
-    group (relative standard error ``rsd``), replaced by an exact count for
-    groups the sketch puts under ``exact_below``, where one hash collision
-    would be a large relative error. Exact counts come from distinct
-    (group, voter) pairs, which collapse map-side, so a hot group never holds
-    a set of voters in one task."""
-    log = _log(spark, base_dir).select("version", "season", "castaway_id")
-    keys = ["version", "season"]
-    estimates = log.groupBy(*keys).agg(
-        F.approx_count_distinct("castaway_id", rsd).cast("long").alias("estimate"))
-    small = estimates.where(F.col("estimate") < exact_below).select(*keys)
-    # Null-safe matching infers no filters, so both uses of the estimates keep
-    # one plan and share one pass over the log.
-    exact = has_match(log.where(F.col("castaway_id").isNotNull()), small,
-                      [(k, k) for k in keys], null_safe=True) \
-        .distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("exact"))
-    joined = estimates.alias("e").join(exact.alias("x"), [
-        F.col(f"e.{k}").eqNullSafe(F.col(f"x.{k}")) for k in keys], "left") \
-        .select(*[F.col(f"e.{k}").alias(k) for k in keys], "estimate", "exact")
-    voters = F.when(F.col("estimate") < exact_below, F.coalesce(F.col("exact"), F.lit(0))) \
-        .otherwise(F.col("estimate"))
-    return joined.select(*keys, voters.cast("long").alias("voters"))
+def approx_distinct_voters(spark: SparkSession, base_dir: str, log_entries: int = 15) -> DataFrame:
+    """Distinct voters per raw (version, season), from one theta sketch per group.
+
+    A sketch keeps at most ``2 ** log_entries`` hashes, whatever the group's size.
+    It is exact up to that many voters; beyond, its standard error is 0.6%."""
+    return _log(spark, base_dir).groupBy("version", "season").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("castaway_id", log_entries))
+        .cast("long").alias("voters"))
 
 
 def council_tally(spark: SparkSession, base_dir: str) -> DataFrame:

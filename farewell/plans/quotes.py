@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from farewell.functions import normalize_text, words
 from farewell.operators.similarity import similar_pairs
-from farewell.operators.sketches import frequent_items
 from farewell.plans.reactions import parting_quotes
 from farewell.plans.sql import QUOTES_CTE
 from farewell.runtime import read_table
@@ -85,16 +84,20 @@ def approx_quote_length_quantiles(spark: SparkSession, base_dir: str,
                           F.col("_p")[1].cast("long").alias("p90_chars"))
 
 
-def approx_top_quote_words(spark: SparkSession, base_dir: str, share: float = 0.01,
-                           error: float = 0.001) -> DataFrame:
-    """Words making up at least ``share`` of all word uses, from Misra-Gries
-    summaries whose estimates are within ``error`` of the true share."""
-    capacity = int(1 / error) + 1
-    q = parting_quotes(spark, base_dir)
-    ws = q.select(F.explode(words("ack_quote_clean")).alias("word"))
-    top = frequent_items(ws, "word", capacity)
-    return top.where(F.col("est") >= F.lit(share) * F.col("total")).select(
-        F.col("item").alias("word"), F.col("est").alias("est_uses"))
+def top_words(uses: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Values of ``word`` that make up at least ``share`` of all rows, with their
+    estimated count. The summary tracks ``tracked`` words, whatever their number."""
+    found = uses.agg(F.expr(f"approx_top_k(word, {int(1 / share) + 20}, {tracked})").alias("top"),
+                     F.count("word").alias("total"))
+    return found.select("total", F.explode("top").alias("t")) \
+        .where(F.col("t.count") >= F.lit(share) * F.col("total")) \
+        .select(F.col("t.item").alias("word"), F.col("t.count").alias("est_uses"))
+
+
+def approx_top_quote_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that make up at least 1% of all word uses in the cleaned quotes."""
+    return top_words(parting_quotes(spark, base_dir).select(
+        F.explode(words("ack_quote_clean")).alias("word")))
 
 
 QUOTE_WORD_COUNTS_SQL = f"""WITH {QUOTES_CTE},

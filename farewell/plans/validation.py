@@ -22,10 +22,10 @@ from farewell.runtime import read_table
 FLAG_TOKENS = ["TRUE", "FALSE", ""]
 
 # Season and episode numbers as the vote log writes them: digits, maybe '.0'.
-NUMBER_TEXT = r"^[0-9]+(\.0)?$"
+NUMBER_TEXT = r"^[0-9]+(\.0)?\z"
 
 # Calendar dates as biographies write them.
-DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
+DATE_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
 
 DETAIL_COLUMNS = ["castaway_id", "full_name", "castaway", "date_of_birth", "date_of_death",
                   "gender", "personality_type", "occupation", "hometown"]
