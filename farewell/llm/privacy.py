@@ -28,9 +28,11 @@ PATTERNS = {
 NEEDS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": r"\+"}
 KINDS = (*PATTERNS, "term")
 TERM = r"[\p{L}\p{N}]{3,}"
-MIN_DOCS = 3
+MIN_DOCS = 10
 MIN_SHARE = 0.5
 MIN_BITS = 4.0
+# Lists of terms up to this many rows, as counted, are sent to all tasks.
+BROADCAST_ROWS = 100_000
 
 
 def luhn(digits: Column) -> Column:
@@ -97,6 +99,11 @@ def pattern_spans(docs: DataFrame) -> DataFrame:
     return searched.select("doc_id", "text", "row", *[placed(k).alias(k) for k in PATTERNS])
 
 
+def sendable(df: DataFrame, rows: int) -> DataFrame:
+    """``df``, marked for broadcast if the ``rows`` behind it were counted as few."""
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+
+
 def term_hits(found: DataFrame, min_docs: int = MIN_DOCS, min_share: float = MIN_SHARE,
               min_bits: float = MIN_BITS) -> DataFrame | None:
     """Terms that disclose a protected value, with the documents that hold them.
@@ -127,15 +134,17 @@ def term_hits(found: DataFrame, min_docs: int = MIN_DOCS, min_share: float = MIN
         .groupBy("value", "value_docs", "term") \
         .agg(F.sum("n").alias("both"), F.sum(F.col("n") * F.col("n")).alias("squares")) \
         .where(F.col("both") * F.col("both") >= min_docs * F.col("squares")).checkpoint()
-    if pairs.isEmpty():
+    n_pairs = pairs.count()
+    if not n_pairs:
         return None
     hits = found.select("doc_id", F.explode(terms).alias("term")) \
-        .join(pairs.select("term").distinct(), "term", "left_semi").checkpoint()
+        .join(sendable(pairs.select("term").distinct(), n_pairs), "term", "left_semi").checkpoint()
     share = F.col("both") / F.col("term_docs")
     disclosing = pairs.join(hits.groupBy("term").agg(F.count(F.lit(1)).alias("term_docs")), "term") \
         .where((share >= min_share)
                & (F.log2(share * total / F.col("value_docs")) >= min_bits))
-    return hits.join(disclosing.select("term").distinct(), "term", "left_semi")
+    return hits.join(sendable(disclosing.select("term").distinct(), n_pairs), "term", "left_semi") \
+        .checkpoint()
 
 
 def personal_spans(docs: DataFrame, min_docs: int = MIN_DOCS, min_share: float = MIN_SHARE,
@@ -155,7 +164,7 @@ def personal_spans(docs: DataFrame, min_docs: int = MIN_DOCS, min_share: float =
     if hits is None:
         return found.withColumn("term", F.slice("email", F.lit(1), F.lit(0)))
     listed = hits.groupBy("doc_id").agg(F.collect_set("term").alias("terms"))
-    marked = found.join(listed, "doc_id", "left").withColumn("term", split_at(
+    marked = found.join(sendable(listed, hits.count()), "doc_id", "left").withColumn("term", split_at(
         F.when(F.col("terms").isNotNull(), F.col("text")).otherwise(""), TERM, "."))
     terms = F.col("terms")
     return marked.withColumn("term", placed("term")).withColumn("term", F.filter(
