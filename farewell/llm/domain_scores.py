@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farewell.llm.joins import sendable
 from farewell.llm.tokens import Tokenizer, read_ranks
 from farewell.runtime import read_table, ship_package
 
@@ -135,4 +136,4 @@ def good_text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     good = read_table(spark, base_dir, "labels").where("quality = 1 AND toxic = 0") \
         .select("doc_id").distinct().withColumn("in_target", F.lit(True))
     return domain_scores(read_table(spark, base_dir, "documents").select("doc_id", "text")
-                         .join(good, "doc_id", "left"))
+                         .join(sendable(good, good.count()), "doc_id", "left"))

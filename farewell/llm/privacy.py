@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farewell.llm.joins import sendable
 from farewell.runtime import read_table, shared_dir
 
 # Patterns of each kind. Each matches from left to right without overlaps. A
@@ -31,8 +32,6 @@ TERM = r"[\p{L}\p{N}]{3,}"
 MIN_DOCS = 10
 MIN_SHARE = 0.5
 MIN_BITS = 4.0
-# Lists of terms up to this many rows, as counted, are sent to all tasks.
-BROADCAST_ROWS = 100_000
 
 
 def luhn(digits: Column) -> Column:
@@ -99,11 +98,6 @@ def pattern_spans(docs: DataFrame) -> DataFrame:
     return searched.select("doc_id", "text", "row", *[placed(k).alias(k) for k in PATTERNS])
 
 
-def sendable(df: DataFrame, rows: int) -> DataFrame:
-    """``df``, marked for broadcast if the ``rows`` behind it were counted as few."""
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
-
-
 def term_hits(found: DataFrame, min_docs: int = MIN_DOCS, min_share: float = MIN_SHARE,
               min_bits: float = MIN_BITS) -> DataFrame | None:
     """Terms that disclose a protected value, with the documents that hold them.
