@@ -20,7 +20,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("job", help="module.function under farewell.plans, or 'refresh'")
     parser.add_argument("inputs", help="folder holding the input tables")
-    parser.add_argument("output", help="where to write the result")
+    parser.add_argument("output", help="new folder for the result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     args = parser.parse_args(argv)
 
@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.format == "json":
         write_records(result, args.output)
     else:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     return 0
 
 

@@ -9,10 +9,12 @@ from farewell.sources.files import (
     replace_null_tokens,
 )
 from farewell.sources.order import in_source_order, with_source_order
-from farewell.sources.publish import current_run, publish, read_published, write_csv, write_records
+from farewell.sources.publish import (
+    current_run, publish, read_published, replace_published, write_csv, write_records,
+)
 
 __all__ = [
     "NULL_TOKENS", "read_csv", "read_csv_inferred", "read_records", "read_sheet_export",
     "replace_null_tokens", "in_source_order", "with_source_order", "current_run", "publish",
-    "read_published", "write_csv", "write_records",
+    "read_published", "replace_published", "write_csv", "write_records",
 ]

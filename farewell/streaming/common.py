@@ -26,12 +26,16 @@ def write_epoch(df: DataFrame, table: str, epoch_id: int) -> None:
     df.write.mode("overwrite").parquet(epoch_path(table, epoch_id))
 
 
-def read_epochs(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """All epoch folders of a table, with the ``epoch`` column; empty if none."""
+def read_epochs(spark: SparkSession, table: str, schema: StructType,
+                required: bool = False) -> DataFrame:
+    """All epoch folders of a table, with the ``epoch`` column; a table without any is
+    empty, or an error if it is ``required``."""
     with_epoch = StructType(list(schema.fields) + [StructField("epoch", LongType(), True)])
     try:
         return spark.read.schema(with_epoch).parquet(table)
-    except AnalysisException:  # no batch written yet
+    except AnalysisException as error:
+        if required or error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], with_epoch)
 
 

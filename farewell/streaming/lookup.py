@@ -1,15 +1,10 @@
 """The numbered elimination lookup, extended as new vote-log lines arrive.
 
-Lines arrive in ascending line_no. A batch's US eliminations that were not
-seen before are numbered after the largest number already given in their
-season, in order of their first line, and appended; earlier numbers never
-change, and repeated or late-resent lines add nothing.
-
-Each elimination's first line is kept as streaming-aggregation state. Lines
-arrive in ascending order, so an elimination emitted by a batch is new
-exactly when its first line lies beyond the largest first line stored so
-far; that number and the largest vote per season are small epoch tables, so
-a micro-batch costs in proportion to its own lines, not to the history.
+A batch's US eliminations that were not numbered before are numbered after the
+largest number already given in their season, in order of their first line, and
+appended; earlier numbers never change, and repeated or late-resent lines add
+nothing. Files may arrive in any order: what counts as new is decided by comparing
+with the eliminations already numbered, of which there is one row each.
 """
 
 from __future__ import annotations
@@ -23,8 +18,8 @@ from farewell.plans import schemas
 from farewell.plans.lookup import BIOGRAPHY, ELIMINATION, LOOKUP_COLUMNS, ORDER_COLUMNS
 from farewell.streaming.common import file_stream, read_epochs, write_epoch
 
-_TOPS_DDL = "season STRING, top BIGINT"
-_MARK_DDL = "last_first_line BIGINT"
+_NUMBERED_DDL = ("season STRING, season_name STRING, episode STRING, voted_out STRING, "
+                 "voted_out_id STRING, version STRING, vote BIGINT")
 
 
 def extend_lookup(new: DataFrame, tops: DataFrame) -> DataFrame:
@@ -39,29 +34,24 @@ def start_lookup_stream(spark: SparkSession, source: str, details: DataFrame, ta
                         checkpoint: str, files_per_batch: int | None = None,
                         version: str = "US", available_now: bool = True) -> StreamingQuery:
     """Streams vote-log files (named in line order) into the numbered
-    eliminations (``{table}/eliminations``), the lookup (``{table}/lookup``)
-    and the largest number per season (``{table}/tops``).
+    eliminations (``{table}/eliminations``) and the lookup (``{table}/lookup``).
 
-    Batch N reads only the tops and marks of earlier epochs, so a replayed
-    batch numbers the same eliminations again and overwrites its own epoch."""
+    Batch N reads only what earlier epochs numbered, so a replayed batch numbers
+    the same eliminations again and overwrites its own epoch."""
     lines = file_stream(spark, source, schemas.struct(schemas.VOTE_HISTORY), files_per_batch)
     seen = lines.where(F.col("version") == F.lit(version)).groupBy(*ELIMINATION).agg(
         F.min("line_no").alias("first_line"))
     root = table.rstrip("/")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        marks = read_epochs(spark, f"{root}/marks", schemas.struct(_MARK_DDL)).where(
-            F.col("epoch") < epoch_id)
-        last = marks.select(F.max("last_first_line")).scalar()
-        new = batch.where(F.col("first_line") > F.coalesce(last, F.lit(-(2 ** 63))))
-        earlier = read_epochs(spark, f"{root}/tops", schemas.struct(_TOPS_DDL)).where(
-            F.col("epoch") < epoch_id).groupBy("season").agg(F.max("top").alias("top"))
-        write_epoch(extend_lookup(new, earlier), f"{root}/eliminations", epoch_id)
+        numbered = read_epochs(spark, f"{root}/eliminations", schemas.struct(_NUMBERED_DDL),
+                               required=epoch_id > 0).where(F.col("epoch") < epoch_id)
+        known = numbered.select(*[F.col(c).alias(f"_{c}") for c in ELIMINATION])
+        new = batch.join(known, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ELIMINATION],
+                         "left_anti")
+        tops = numbered.groupBy("season").agg(F.max("vote").alias("top"))
+        write_epoch(extend_lookup(new, tops), f"{root}/eliminations", epoch_id)
         added = spark.read.parquet(f"{root}/eliminations/epoch={epoch_id}")
-        write_epoch(added.where(F.col("season").isNotNull()).groupBy("season").agg(
-            F.max("vote").alias("top")), f"{root}/tops", epoch_id)
-        write_epoch(added.agg(F.max("first_line").alias("last_first_line")), f"{root}/marks",
-                    epoch_id)
         write_epoch(enrich(added.drop("first_line"), details.select(*BIOGRAPHY),
                            "voted_out_id", "castaway_id").select(*LOOKUP_COLUMNS),
                     f"{root}/lookup", epoch_id)

@@ -102,6 +102,17 @@ def test_lookup_stream_resumes(spark, small):
         lookup_plans.vote_off_lookup(spark, small))
 
 
+def test_lookup_stream_numbers_files_in_any_order(spark, small):
+    log = spark.read.parquet(f"{small}/vote_history.parquet")
+    details = spark.read.parquet(f"{small}/castaway_details.parquet")
+    table = new_location(spark, "inc-lookup")
+    _run_in_two_halves(spark, list(reversed(_parts(spark, log, ["line_no"]))),
+                       lambda s, t, c: start_lookup_stream(spark, s, details, t, c, files_per_batch=1),
+                       table)
+    got = read_incremental_lookup(spark, table)
+    assert rows_of(got.drop("vote")) == rows_of(lookup_plans.vote_off_lookup(spark, small).drop("vote"))
+
+
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_upsert_in_batches_equals_one_pass(spark, request, which):
     base = request.getfixturevalue(which)
