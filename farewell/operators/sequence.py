@@ -15,14 +15,16 @@ from farewell.runtime import shared_dir
 DEFAULT_SPAN = 1 << 20
 
 
-def distinct_first(df: DataFrame, cols: list[str], order: str, name: str) -> DataFrame:
+def distinct_first(df: DataFrame, cols: list[str], order: str, name: str,
+                   carry: list[str] = ()) -> DataFrame:
     """Distinct tuples of ``cols`` (nulls equal), each with the smallest
-    ``order`` value at which it occurs, named ``name``.
+    ``order`` value at which it occurs, named ``name``, and that row's ``carry`` columns.
 
     A grouped ``min`` rather than ``dropDuplicates``: that keeps an arbitrary
     row, while this keeps the first position, and it pre-aggregates map-side
     so repeated lines collapse before the shuffle."""
-    return df.groupBy(*cols).agg(F.min(order).alias(name))
+    return df.groupBy(*cols).agg(F.min(order).alias(name),
+                                 *[F.min_by(c, order).alias(c) for c in carry])
 
 
 def sequence_within(df: DataFrame, keys: list[str], order: str, name: str,

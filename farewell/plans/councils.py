@@ -97,7 +97,7 @@ def franchise_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.countDistinct("season").alias("seasons"), F.countDistinct("council_id").alias("councils"),
         F.countDistinct("voted_out_id").alias("eliminated"), F.count(F.lit(1)).alias("lines"))
     # One row per franchise, a fixed handful: safe to broadcast.
-    franchises = F.broadcast(read_table(spark, base_dir, "franchises").select("version", "country"))
+    franchises = read_table(spark, base_dir, "franchises").select("version", "country")
     return grouped.join(franchises, "version", "left").select(
         "version", "country", "seasons", "councils", "eliminated", "lines")
 

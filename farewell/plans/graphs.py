@@ -63,8 +63,8 @@ def bloc_links(history: DataFrame, min_councils: int = BLOC_MIN_COUNCILS) -> Dat
             F.max(rank).alias("_cut")).join(per_voter.select(
                 "version_season", "castaway_id", "_events"), ["version_season", "castaway_id"]))
     cut = common[-1].where(F.col("_events") >= min_councils)
-    prefix = sized.join(cut, ["version_season", "castaway_id"]).where(rank < F.col("_cut")) \
-        .select(*keys, "castaway_id")
+    rarer = sized.join(cut, ["version_season", "castaway_id"]).where(rank < F.col("_cut"))
+    prefix = (rarer if min_councils > 1 else votes).select(*keys, "castaway_id")
     a, b = prefix.alias("a"), prefix.alias("b")
     candidates = a.join(b, keys).where(F.col("a.castaway_id") < F.col("b.castaway_id")).select(
         "version_season", F.col("a.castaway_id").alias("voter_a"),

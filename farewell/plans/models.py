@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farewell.plans.reactions import scored_reactions
-from farewell.runtime import read_table
+from farewell.runtime import new_location, read_table
 
 # Seasons whose number is a multiple of this are held out for evaluation.
 HOLDOUT_EVERY = 5
@@ -55,20 +55,30 @@ def _stages(label_col: str, estimator):
     return Pipeline(stages=[*indexers, assembler, estimator])
 
 
-def _fill(df: DataFrame) -> DataFrame:
+def _stored_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The filled features, written once because training reads them many times."""
+    location = new_location(spark, "reaction-features")
     # Trees split on thresholds; a value below every real one marks "unknown".
-    return df.fillna(-1.0, subset=NUMERIC).fillna("unknown", subset=CATEGORICAL)
+    reaction_features(spark, base_dir).fillna(-1.0, subset=NUMERIC) \
+        .fillna("unknown", subset=CATEGORICAL).write.parquet(location)
+    return spark.read.parquet(location)
+
+
+def _bins(rows: DataFrame) -> int:
+    """Trees need a bin for each category and one for unseen ones; 32 at least."""
+    counts = rows.agg(*[F.count_distinct(c) for c in CATEGORICAL]).first()
+    return max(32, *[n + 1 for n in counts])
 
 
 def ack_score_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted score (0-4) for each held-out reaction, from gradient-boosted
     trees trained with absolute loss on the other seasons. Absolute loss aims
     at the conditional median, which is what mean absolute error rewards."""
-    rows = _fill(reaction_features(spark, base_dir))
+    rows = _stored_features(spark, base_dir)
     train = rows.where(~F.col("held_out"))
     model = _stages("ack_score", GBTRegressor(
         labelCol="ack_score", featuresCol="features", lossType="absolute", maxIter=20,
-        maxDepth=3, stepSize=0.1, seed=7)).fit(train.withColumn("ack_score", F.col("ack_score").cast("double")))
+        maxDepth=3, maxBins=_bins(train), stepSize=0.1, seed=7)).fit(train.withColumn("ack_score", F.col("ack_score").cast("double")))
     scored = model.transform(rows.where("held_out"))
     return scored.select("season", "vote", "castaway_id",
                          F.least(F.greatest(F.col("prediction"), F.lit(0.0)), F.lit(4.0))
@@ -79,11 +89,12 @@ def acknowledge_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each held-out reaction: whether the person acknowledged the tribe,
     the predicted probability and class, from gradient-boosted trees trained
     on the other seasons' biographies and game positions."""
-    rows = _fill(reaction_features(spark, base_dir)).withColumn(
+    rows = _stored_features(spark, base_dir).withColumn(
         "label", F.col("acknowledge").cast("double"))
     train = rows.where(~F.col("held_out"))
     model = _stages("label", GBTClassifier(
-        labelCol="label", featuresCol="features", maxIter=20, maxDepth=3, seed=7)).fit(train)
+        labelCol="label", featuresCol="features", maxIter=20, maxDepth=3,
+        maxBins=_bins(train), seed=7)).fit(train)
     scored = model.transform(rows.where("held_out"))
     return scored.select("season", "vote", "castaway_id", "acknowledge",
                          vector_to_array("probability")[1].alias("probability"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farewell.functions import normalize_text, words
 from farewell.operators.similarity import similar_pairs
-from farewell.plans.reactions import parting_quotes
+from farewell.plans.reactions import cleaned_quotes
 from farewell.plans.sql import QUOTES_CTE
 from farewell.runtime import read_table
 
@@ -38,12 +38,12 @@ def word_uses(quotes: DataFrame, text: str = "ack_quote_clean") -> DataFrame:
 
 def quote_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every word of the parting quotes with its uses and the quotes holding it."""
-    return word_uses(parting_quotes(spark, base_dir))
+    return word_uses(cleaned_quotes(spark, base_dir))
 
 
 def quote_length_by_season(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per season: quotes, mean and longest cleaned length in code points."""
-    q = parting_quotes(spark, base_dir).withColumn("_len", F.char_length("ack_quote_clean"))
+    q = cleaned_quotes(spark, base_dir).withColumn("_len", F.char_length("ack_quote_clean"))
     return q.groupBy("season").agg(F.count(F.lit(1)).alias("quotes"),
                                    F.avg("_len").alias("mean_chars"),
                                    F.max("_len").cast("long").alias("max_chars"))
@@ -60,12 +60,12 @@ def search_quotes(quotes: DataFrame, term: str) -> DataFrame:
 
 def quote_search(spark: SparkSession, base_dir: str, term: str = DEFAULT_TERM) -> DataFrame:
     """Parting quotes that contain ``term`` regardless of case."""
-    return search_quotes(parting_quotes(spark, base_dir), term)
+    return search_quotes(cleaned_quotes(spark, base_dir), term)
 
 
 def repeated_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned quotes said by at least two different people."""
-    q = parting_quotes(spark, base_dir).where(~F.col("ack_quote_clean").isin("", "."))
+    q = cleaned_quotes(spark, base_dir).where(~F.col("ack_quote_clean").isin("", "."))
     grouped = q.groupBy("ack_quote_clean").agg(
         F.countDistinct("castaway_id").alias("speakers"), F.count(F.lit(1)).alias("uses"))
     return grouped.where(F.col("speakers") >= 2)
@@ -76,7 +76,7 @@ def approx_quote_length_quantiles(spark: SparkSession, base_dir: str,
     """Per season: quote count and approximate median and 90th percentile of
     cleaned length, from a bounded-size quantile sketch per season (rank error
     at most n / accuracy)."""
-    q = parting_quotes(spark, base_dir).withColumn("_len", F.char_length("ack_quote_clean"))
+    q = cleaned_quotes(spark, base_dir).withColumn("_len", F.char_length("ack_quote_clean"))
     grouped = q.groupBy("season").agg(
         F.count(F.lit(1)).alias("quotes"),
         F.percentile_approx("_len", [0.5, 0.9], accuracy).alias("_p"))
@@ -96,7 +96,7 @@ def top_words(uses: DataFrame, share: float = 0.01, tracked: int = 10_000) -> Da
 
 def approx_top_quote_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that make up at least 1% of all word uses in the cleaned quotes."""
-    return top_words(parting_quotes(spark, base_dir).select(
+    return top_words(cleaned_quotes(spark, base_dir).select(
         F.explode(words("ack_quote_clean")).alias("word")))
 
 

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farewell.functions import decode_flag, flag_score, integer_text, normalize_text, numeric_value
+from farewell.plans import schemas
 from farewell.plans.lookup import build_lookup
 from farewell.plans.sql import QUOTES_CTE, REACTIONS_CTE, clean_quote, is_true, score
-from farewell.runtime import read_table
+from farewell.runtime import read_table, shared_dir
+from farewell.sources import replace_published
 
 FLAGS = ["acknowledge", "ack_gesture", "ack_speak", "ack_look", "ack_smile"]
 SCORED_FLAGS = ["ack_gesture", "ack_speak", "ack_look", "ack_smile"]
@@ -74,16 +76,28 @@ def scored_reactions(spark: SparkSession, base_dir: str) -> DataFrame:
     return score_reactions(read_table(spark, base_dir, "reaction_sheet"), lookup)
 
 
-def reaction_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hand-coded reactions joined to the numbered US eliminations and scored 0-4."""
-    return scored_reactions(spark, base_dir)
+def reaction_scoring(spark: SparkSession, base_dir: str,
+                     publish_base: str | None = None) -> DataFrame:
+    """Hand-coded reactions joined to the numbered US eliminations and scored 0-4,
+    published and returned as stored."""
+    return replace_published(scored_reactions(spark, base_dir),
+                             publish_base or f"{shared_dir(spark)}/reaction-scoring", "reactions",
+                             schemas.struct(schemas.REACTIONS))
 
 
-def parting_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
+def cleaned_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cleaned parting words of every scored reaction with a non-empty raw quote."""
     return extract_quotes(scored_reactions(spark, base_dir))
 
 
+def parting_quotes(spark: SparkSession, base_dir: str,
+                   publish_base: str | None = None) -> DataFrame:
+    """The cleaned quotes, published and returned as stored."""
+    return replace_published(cleaned_quotes(spark, base_dir),
+                             publish_base or f"{shared_dir(spark)}/parting-quotes", "quotes",
+                             schemas.struct(schemas.QUOTES))
+
+
 def flag_decoding(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every sheet row's five flags as booleans, with the 0-4 score."""
     sheet = read_table(spark, base_dir, "reaction_sheet").select("sheet_row", *FLAGS)

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farewell.functions import casefold, integer_text, numeric_value, strip_whitespace
-from farewell.operators import enrich
 from farewell.operators.sequence import global_row_number
-from farewell.plans.lookup import BIOGRAPHY, build_lookup, number_eliminations
+from farewell.plans.lookup import build_lookup
 from farewell.plans.reactions import score_reactions, scored_reactions
 from farewell.plans.sql import ELIMINATION_ORDER_CTE, REACTIONS_CTE, SUMMARY_CTE, WS, is_true, score
 from farewell.plans.summary import (
@@ -364,12 +363,8 @@ FROM m"""
 def tribe_status_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reaction scores by the tribe phase (original, swapped, merged) recorded
     on the first vote-log line of the council where the person left."""
-    history = read_table(spark, base_dir, "vote_history")
-    numbered = number_eliminations(history)
-    phases = history.select(F.col("line_no").alias("first_line"), "tribe_status")
-    lookup = enrich(numbered.join(phases, "first_line", "left").drop("first_line"),
-                    read_table(spark, base_dir, "castaway_details").select(*BIOGRAPHY),
-                    "voted_out_id", "castaway_id")
+    lookup = build_lookup(read_table(spark, base_dir, "vote_history"),
+                          read_table(spark, base_dir, "castaway_details"), carry=["tribe_status"])
     rs = score_reactions(read_table(spark, base_dir, "reaction_sheet"), lookup,
                          lookup_carry=["tribe_status"])
     return rs.groupBy("tribe_status").agg(

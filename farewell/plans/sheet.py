@@ -14,7 +14,7 @@ from farewell.operators.sequence import next_within
 from farewell.plans.lookup import build_lookup
 from farewell.plans.reactions import FLAGS, SCORED_FLAGS, score_reactions
 from farewell.plans.sql import reactions_cte, score
-from farewell.runtime import read_table
+from farewell.runtime import new_location, read_table
 
 KEY = ["season", "vote"]
 ENTRY_ORDER = ["entered_at", "sheet_row"]
@@ -78,14 +78,17 @@ def versions(sheet: DataFrame) -> DataFrame:
 
 
 def reaction_versions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each sheet entry with valid_from, valid_to and whether it is current."""
-    return versions(_sheet(spark, base_dir))
+    """Each sheet entry with valid_from, valid_to and whether it is current, stored as
+    a table by sheet_row and returned from there."""
+    location = new_location(spark, "reaction-versions")
+    write_versions(versions(_sheet(spark, base_dir)), location)
+    return spark.read.parquet(location)
 
 
 def write_versions(df: DataFrame, path: str) -> None:
-    """Stores the entry history as Parquet, clustered by the sheet_row key."""
+    """Stores the entry history in a new Parquet folder, clustered by the sheet_row key."""
     df.repartitionByRange("sheet_row").sortWithinPartitions("sheet_row") \
-        .write.mode("overwrite").parquet(path)
+        .write.parquet(path)
 
 
 def current_entries(sheet: DataFrame, as_of=None) -> DataFrame:

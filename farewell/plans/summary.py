@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farewell.functions import deviation, half_up_hundredths, last_word
+from farewell.plans import schemas
 from farewell.plans.reactions import scored_reactions
 from farewell.plans.sql import REACTIONS_CTE, SUMMARY_CTE, half_up
-from farewell.runtime import read_table
+from farewell.runtime import read_table, shared_dir
+from farewell.sources import replace_published
 
 SUMMARY_COLUMNS = ["season", "season_name", "n_cast", "location", "country", "mean_ack_score",
                    "series_score", "season_score_diff"]
@@ -63,11 +65,14 @@ def summarize_totals(totals: DataFrame, seasons: DataFrame, version: str = "US",
         .withColumn("country", last_word("location")).select(*SUMMARY_COLUMNS, *keep)
 
 
-def season_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def season_summary(spark: SparkSession, base_dir: str,
+                   publish_base: str | None = None) -> DataFrame:
     """Each US season's rounded mean score against the rounded series mean,
-    with season facts and the country of filming."""
-    return summarize_seasons(scored_reactions(spark, base_dir),
-                             read_table(spark, base_dir, "seasons"))
+    with season facts and the country of filming, published and returned as stored."""
+    summary = summarize_seasons(scored_reactions(spark, base_dir),
+                                read_table(spark, base_dir, "seasons"))
+    return replace_published(summary, publish_base or f"{shared_dir(spark)}/season-summary",
+                             "season_summary", schemas.struct(schemas.SEASON_SUMMARY))
 
 
 def season_mean_scores(spark: SparkSession, base_dir: str) -> DataFrame:

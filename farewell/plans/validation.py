@@ -1,8 +1,8 @@
 """Input checks that set rows aside before they are joined.
 
 Each check job returns one row per failing row (or id) and reason; a row can
-fail several checks. :func:`split_and_write` stores the rows that pass every
-check and the failures with their reasons, for the weekly run to use.
+fail several checks. :func:`set_aside` stores the rows that pass every check apart
+from the failures and their reasons, for later jobs to use.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from farewell.functions import numeric_value
 from farewell.plans.lookup import number_eliminations
 from farewell.plans.reactions import FLAGS
 from farewell.plans.sql import ELIMINATION_ORDER_CTE
-from farewell.runtime import read_table
+from farewell.runtime import new_location, read_table
 
 # Tokens a sheet flag may hold.
 FLAG_TOKENS = ["TRUE", "FALSE", ""]
@@ -31,14 +31,29 @@ DETAIL_COLUMNS = ["castaway_id", "full_name", "castaway", "date_of_birth", "date
                   "gender", "personality_type", "occupation", "hometown"]
 
 
-def _reasons(df: DataFrame, key: str, checks: dict[str, F.Column]) -> DataFrame:
-    """One row per row of ``df`` and true check: (key, reason)."""
+def _checked(df: DataFrame, columns: list[str], checks: dict[str, F.Column]) -> DataFrame:
+    """``columns`` of every row of ``df`` and the names of its true checks, ``reasons``."""
     tagged = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks.items()]),
                       lambda r: r.isNotNull())
-    return df.select(key, F.explode(tagged).alias("reason"))
+    return df.select(*columns, tagged.alias("reasons"))
 
 
-def sheet_reasons(sheet: DataFrame, eliminations: DataFrame) -> DataFrame:
+def set_aside(checked: DataFrame, location: str) -> DataFrame:
+    """Stores checked rows in the new folder ``location`` in one pass: those without
+    reasons under ``outcome=clean``, the others under ``outcome=quarantine``. Returns
+    the stored rows."""
+    outcome = F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
+    tagged = checked.withColumn("outcome", outcome)
+    tagged.write.partitionBy("outcome").parquet(location)
+    return checked.sparkSession.read.schema(tagged.schema).parquet(location)
+
+
+def failures(stored: DataFrame, key: str) -> DataFrame:
+    """One row per quarantined row and reason."""
+    return stored.where("outcome = 'quarantine'").select(key, F.explode("reasons").alias("reason"))
+
+
+def check_sheet(sheet: DataFrame, eliminations: DataFrame) -> DataFrame:
     missing_key = F.col("season").isNull() | F.col("vote").isNull()
     bad_flag = reduce(lambda a, b: a | b,
                       [~F.coalesce(F.col(c).isin(*FLAG_TOKENS), F.lit(False)) for c in FLAGS])
@@ -51,7 +66,7 @@ def sheet_reasons(sheet: DataFrame, eliminations: DataFrame) -> DataFrame:
     flagged = sheet.join(counts, ["season", "vote"], "left").join(
         known, (F.col("season").cast("double") == F.col("_s")) & (F.col("vote") == F.col("_v")),
         "left")
-    return _reasons(flagged, "sheet_row", {
+    return _checked(flagged, sheet.columns, {
         "missing_key": missing_key,
         "bad_flag": bad_flag,
         "duplicate_key": ~missing_key & (F.col("_entries") > 1),
@@ -62,33 +77,36 @@ def sheet_reasons(sheet: DataFrame, eliminations: DataFrame) -> DataFrame:
 def sheet_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sheet rows with missing keys, unreadable flags, repeated keys or no elimination."""
     sheet = read_table(spark, base_dir, "reaction_sheet")
-    return sheet_reasons(sheet, number_eliminations(read_table(spark, base_dir, "vote_history")))
+    checked = check_sheet(sheet, number_eliminations(read_table(spark, base_dir, "vote_history")))
+    return failures(set_aside(checked, new_location(spark, "checked-sheet")), "sheet_row")
 
 
-def history_reasons(history: DataFrame, franchises: DataFrame) -> DataFrame:
+def check_history(history: DataFrame, franchises: DataFrame) -> DataFrame:
     content = [c for c in history.columns if c != "line_no"]
-    # The earliest line of each distinct content; later lines repeat it.
-    firsts = history.groupBy(*content).agg(F.min("line_no").alias("_first"))
-    # The franchise list is a fixed handful of codes: safe to broadcast.
-    codes = F.broadcast(franchises.select(F.col("version").alias("_code")).distinct())
+    # The earliest line of each content that occurs again; later lines repeat it.
+    firsts = history.groupBy(*content).agg(
+        F.min("line_no").alias("_first"), F.max("line_no").alias("_last")) \
+        .where(F.col("_first") < F.col("_last"))
+    codes = franchises.select(F.col("version").alias("_code")).distinct()
     flagged = history.join(firsts, [history[c].eqNullSafe(firsts[c]) for c in content], "left") \
         .select(history["*"], firsts["_first"]) \
         .join(codes, F.col("version") == F.col("_code"), "left")
     bad_number = (~F.coalesce(F.col("season").rlike(NUMBER_TEXT), F.lit(False))
                   | ~F.coalesce(F.col("episode").rlike(NUMBER_TEXT), F.lit(False)))
-    return _reasons(flagged, "line_no", {
+    return _checked(flagged, history.columns, {
         "bad_version": F.col("_code").isNull(),
         "bad_number": bad_number,
         "missing_voted_out": F.col("voted_out_id").isNull(),
-        "repeated_line": F.col("line_no") > F.col("_first"),
+        "repeated_line": F.coalesce(F.col("line_no") > F.col("_first"), F.lit(False)),
     })
 
 
 def history_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Vote-log lines with unknown franchise codes, malformed numbers, no
     eliminated person, or content repeated from an earlier line."""
-    return history_reasons(read_table(spark, base_dir, "vote_history"),
-                           read_table(spark, base_dir, "franchises"))
+    checked = check_history(read_table(spark, base_dir, "vote_history"),
+                            read_table(spark, base_dir, "franchises"))
+    return failures(set_aside(checked, new_location(spark, "checked-votes")), "line_no")
 
 
 def details_reasons(details: DataFrame) -> DataFrame:
@@ -108,16 +126,9 @@ def details_reasons(details: DataFrame) -> DataFrame:
 
 def details_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per biography id: repeated ids, impossible birth dates and 'NA' placeholders."""
-    return details_reasons(read_table(spark, base_dir, "castaway_details"))
-
-
-def split_and_write(rows: DataFrame, reasons: DataFrame, key: str, clean_path: str,
-                    quarantine_path: str) -> None:
-    """Writes rows failing no check to ``clean_path`` and failing rows with
-    their reason to ``quarantine_path`` (both replaced)."""
-    failing = reasons.select(key).distinct()
-    rows.join(failing, key, "left_anti").write.mode("overwrite").parquet(clean_path)
-    rows.join(reasons, key, "inner").write.mode("overwrite").parquet(quarantine_path)
+    location = new_location(spark, "quarantined-details")
+    details_reasons(read_table(spark, base_dir, "castaway_details")).write.parquet(location)
+    return spark.read.parquet(location)
 
 
 SHEET_VALIDATION_SQL = f"""WITH {ELIMINATION_ORDER_CTE},

@@ -71,3 +71,10 @@ def test_voting_blocs(spark, request, which):
     got = {(r.version_season, r.castaway_id): (r.bloc, r.bloc_size)
            for r in graphs.voting_blocs(spark, base).collect()}
     assert got == want
+
+
+def test_blocs_of_one_shared_council(spark):
+    rows = [("S1", 1, "x", "a", False), ("S1", 1, "x", "b", False), ("S1", 1, "y", "c", False)]
+    log = spark.createDataFrame(rows, "version_season string, council_id long, vote_id string, "
+                                      "castaway_id string, nullified boolean")
+    assert [(r.voter_a, r.voter_b) for r in graphs.bloc_links(log, 1).collect()] == [("a", "b")]

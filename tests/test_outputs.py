@@ -70,17 +70,59 @@ def test_stopped_run_is_never_current(spark, small):
     assert current_run(spark, base) == good
 
 
-def test_split_and_write_sets_failures_aside(spark, odd):
+def test_checked_rows_are_set_aside(spark, odd):
     from farewell.plans import validation
     from farewell.plans.lookup import number_eliminations
     sheet = spark.read.parquet(f"{odd}/reaction_sheet.parquet")
-    reasons = validation.sheet_reasons(
+    checked = validation.check_sheet(
         sheet, number_eliminations(spark.read.parquet(f"{odd}/vote_history.parquet")))
-    clean, quarantine = new_location(spark, "clean"), new_location(spark, "quarantine")
-    validation.split_and_write(sheet, reasons, "sheet_row", clean, quarantine)
-    clean_rows = spark.read.parquet(clean)
-    held = spark.read.parquet(quarantine)
-    failing = {r.sheet_row for r in reasons.select("sheet_row").distinct().collect()}
-    assert {r.sheet_row for r in clean_rows.select("sheet_row").collect()}.isdisjoint(failing)
-    assert clean_rows.count() + len(failing) == sheet.count()
-    assert held.count() == reasons.count() and "reason" in held.columns
+    location = new_location(spark, "checked")
+    stored = validation.set_aside(checked, location)
+    clean = spark.read.parquet(f"{location}/outcome=clean")
+    held = spark.read.parquet(f"{location}/outcome=quarantine")
+    assert clean.count() and held.count() and clean.count() + held.count() == sheet.count()
+    assert rows_of(stored.select(sheet.columns)) == rows_of(sheet)
+    assert clean.where(F.size("reasons") > 0).count() == 0
+    assert held.where(F.size("reasons") == 0).count() == 0
+
+
+def test_checks_of_an_empty_table(spark):
+    from farewell.plans import validation
+    empty = spark.createDataFrame([], "line_no long, reasons array<string>")
+    stored = validation.set_aside(empty, new_location(spark, "checked-empty"))
+    assert validation.failures(stored, "line_no").count() == 0
+
+
+def test_history_reasons_by_hand(spark):
+    from farewell.plans import validation
+    rows = [(1, "US", "1", "2.0", "a"), (2, "US", "1", "2.0", "a"), (3, "XX", "1", "2", None),
+            (4, "US", "1x", "2", "a")]
+    log = spark.createDataFrame(
+        rows, "line_no long, version string, season string, episode string, voted_out_id string")
+    checked = validation.check_history(log, spark.createDataFrame([("US",)], "version string"))
+    assert {r.line_no: set(r.reasons) for r in checked.collect()} == {
+        1: set(), 2: {"repeated_line"}, 3: {"bad_version", "missing_voted_out"}, 4: {"bad_number"}}
+
+
+def test_second_publication_replaces_the_first(spark, small):
+    base = new_location(spark, "replace")
+    schema = schemas.struct(schemas.LOOKUP)
+    first = lookup.vote_off_lookup(spark, small, base)
+    run = current_run(spark, base)
+    second = lookup.vote_off_lookup(spark, small, base)
+    assert current_run(spark, base) != run
+    stored = read_published(spark, base, "lookup", schema)
+    assert rows_of(first) == rows_of(second) == rows_of(stored)
+    assert rows_of(read_published(spark, base, "lookup", schema, fmt="csv")) == rows_of(stored)
+
+
+def test_published_lookup_follows_the_vote_log(spark, small):
+    lines = [r.first_line for r in lookup.build_lookup(
+        spark.read.parquet(f"{small}/vote_history.parquet"),
+        spark.read.parquet(f"{small}/castaway_details.parquet"), carry=["first_line"])
+        .orderBy("first_line").collect()]
+    rows = lookup.lookup_in_log_order(spark, small)
+    assert lines == sorted(lines) and len(lines) == rows.count()
+    order = {tuple(r[:-1]): r.first_line for r in lookup.elimination_order(spark, small).collect()}
+    placed = [order[(*r[:6], r.vote)] for r in rows.collect()]
+    assert placed == sorted(placed)
