@@ -10,6 +10,9 @@ DataFrame over the input tables under ``base_dir``.
 - ``councils``: reports over the raw vote log.
 - ``sheet``: the sheet as a corrected log (history, as-of, upsert).
 - ``validation``: input checks with clean and quarantined outputs.
+- ``repair``: wrong or outdated sheet keys, people with several biographies.
+- ``alliances``: votes by former allies when a person leaves.
+- ``leniency``: season scores without the coders' leniency.
 - ``graphs``: components of people linked by councils, voting blocs.
 - ``models``: score regression and acknowledgment classifier.
 - ``outputs``: publishing, the weekly rebuild, inputs delivered as CSV.

@@ -58,15 +58,15 @@ def score_reactions(sheet: DataFrame, lookup: DataFrame, carry: list[str] = (),
     return scored.select(*REACTION_COLUMNS, *carry, *lookup_carry)
 
 
-def extract_quotes(reactions: DataFrame) -> DataFrame:
+def extract_quotes(reactions: DataFrame, carry: list[str] = ()) -> DataFrame:
     """Reactions whose raw quote is not exactly '' (null and spaces stay), with
-    integer season and episode and the cleaned quote."""
+    integer season and episode and the cleaned quote. ``carry`` columns follow."""
     kept = reactions.where(~F.col("ack_quote").eqNullSafe(F.lit("")))
     return kept.select(
         F.col("season").cast("long").alias("season"), "season_name",
         F.col("episode").cast("long").alias("episode"), "gender", "castaway_id", "castaway",
         "full_name", "acknowledge", "ack_score",
-        normalize_text("ack_quote").alias("ack_quote_clean"))
+        normalize_text("ack_quote").alias("ack_quote_clean"), *carry)
 
 
 def scored_reactions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from farewell.plans.lookup import build_lookup
 from farewell.plans.reactions import FLAGS, SCORED_FLAGS, score_reactions
 from farewell.plans.sql import reactions_cte, score
 from farewell.runtime import new_location, read_table
+from farewell.sources.publish import current_run, mark_published, new_run_id, output_dir
 
 KEY = ["season", "vote"]
 ENTRY_ORDER = ["entered_at", "sheet_row"]
@@ -136,9 +137,29 @@ def _lookup(spark: SparkSession, base_dir: str) -> DataFrame:
                         read_table(spark, base_dir, "castaway_details"))
 
 
-def reactions_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The scored reactions with only the current entry of each key."""
-    return score_reactions(current_entries(_sheet(spark, base_dir)), _lookup(spark, base_dir))
+def merge_entries(batch: DataFrame, lookup: DataFrame, store: str) -> DataFrame:
+    """Merges new sheet entries into the reactions stored under ``store`` by key, and
+    returns the reactions as stored.
+
+    The current entries and their reactions are written to a folder of the run, which
+    becomes the current one through its marker only when complete. A batch can
+    therefore be merged again after a stop; entries that were merged before change nothing."""
+    spark, last, run = batch.sparkSession, current_run(batch.sparkSession, store), new_run_id()
+    if last is not None:
+        batch = spark.read.parquet(output_dir(store, last, "entries")).unionByName(batch)
+    entries, reactions = (output_dir(store, run, name) for name in ("entries", "reactions"))
+    current_entries(batch).write.parquet(entries)
+    score_reactions(spark.read.parquet(entries), lookup).write.parquet(reactions)
+    stored = spark.read.parquet(reactions)
+    mark_published(spark, store, run, {"reactions": stored.count()})
+    return stored
+
+
+def reactions_upsert(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """The scored reactions with only the current entry of each key, merged into those
+    under ``store`` (by default a new, empty one)."""
+    return merge_entries(_sheet(spark, base_dir), _lookup(spark, base_dir),
+                         store or new_location(spark, "current-reactions"))
 
 
 def reactions_as_of(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from farewell.sources.files import (
     NULL_TOKENS,
+    infer_columns,
     read_csv,
     read_csv_inferred,
+    read_inferred,
     read_records,
     read_sheet_export,
     replace_null_tokens,
@@ -14,7 +16,7 @@ from farewell.sources.publish import (
 )
 
 __all__ = [
-    "NULL_TOKENS", "read_csv", "read_csv_inferred", "read_records", "read_sheet_export",
+    "NULL_TOKENS", "infer_columns", "read_inferred", "read_csv", "read_csv_inferred", "read_records", "read_sheet_export",
     "replace_null_tokens", "in_source_order", "with_source_order", "current_run", "publish",
     "read_published", "replace_published", "write_csv", "write_records",
 ]

@@ -18,7 +18,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from farewell.functions import decode_flag, flag_score, numeric_value
-from farewell.operators import latest_per_key
 from farewell.plans import schemas
 from farewell.runtime import ship_package
 from farewell.plans.reactions import REACTION_COLUMNS, SCORED_FLAGS, score_reactions
@@ -135,11 +134,3 @@ def read_season_scores(spark: SparkSession, table: str) -> DataFrame:
                                            F.sum("d_sum").cast("long").alias("score_sum"))
     return totals.where(F.col("reactions") > 0).withColumn(
         "mean_ack_score", F.col("score_sum") / F.col("reactions"))
-
-
-def upsert_batch(current_sheet: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merges a batch of sheet entries into the current entries (insert new
-    keys, replace keys with a newer entry); equal to one pass over all."""
-    merged = batch if current_sheet is None else current_sheet.unionByName(batch)
-    return latest_per_key(merged, KEY, _VERSION)
-

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from farewell.plans import lookup, outputs, reactions, schemas, summary
 from farewell.runtime import new_location
-from farewell.sources import current_run, read_published
+from farewell.sources import current_run, read_csv, read_published, read_records
+from farewell.sources.publish import output_dir
 from tests.conftest import rows_of
 
 
@@ -126,3 +127,22 @@ def test_published_lookup_follows_the_vote_log(spark, small):
     order = {tuple(r[:-1]): r.first_line for r in lookup.elimination_order(spark, small).collect()}
     placed = [order[(*r[:6], r.vote)] for r in rows.collect()]
     assert placed == sorted(placed)
+
+
+def test_outputs_are_published_in_order(spark, small, tmp_path):
+    base = str(tmp_path / "ordered")
+    places = outputs.ordered_publication(spark, small, base).collect()
+    run = current_run(spark, base)
+    for name, ddl in outputs.SCHEMAS.items():
+        mine = sorted((r.pos, r.season, r.castaway_id) for r in places if r.output == name)
+        assert [pos for pos, *_ in mine] == list(range(1, len(mine) + 1))
+        folder, schema = output_dir(base, run, name), schemas.struct(ddl)
+        records = read_records(spark, f"{folder}/json", schema, position="pos").orderBy("pos").collect()
+        assert records == read_csv(spark, f"{folder}/csv", schema, position="pos").orderBy("pos").collect()
+        if name == "season_summary":
+            assert [s for _, s, _ in mine] == sorted(s for _, s, _ in mine)
+        if name == "lookup":
+            votes = {}
+            for r in records:
+                assert r.vote is None or votes.get(r.season, 0) <= r.vote
+                votes[r.season] = r.vote

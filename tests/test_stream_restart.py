@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from farewell.operators import latest_per_key
 from farewell.plans import lookup as lookup_plans
 from farewell.plans import sheet as sheet_plans
 from farewell.plans.summary import season_totals
@@ -18,7 +17,6 @@ from farewell.streaming import (
     start_season_scores_stream,
 )
 from farewell.streaming.common import run_to_end
-from farewell.streaming.reactions import upsert_batch
 from tests.conftest import rows_of
 
 PARTS = 4
@@ -117,11 +115,13 @@ def test_lookup_stream_numbers_files_in_any_order(spark, small):
 def test_upsert_in_batches_equals_one_pass(spark, request, which):
     base = request.getfixturevalue(which)
     sheet = spark.read.parquet(f"{base}/reaction_sheet.parquet")
-    current = None
-    for part in _parts(spark, sheet, ["entered_at", "sheet_row"]):
-        current = upsert_batch(current, part)
-    one = latest_per_key(sheet, ["season", "vote"], ["entered_at", "sheet_row"])
-    assert rows_of(current) == rows_of(one)
+    lookup = lookup_plans.build_lookup(spark.read.parquet(f"{base}/vote_history.parquet"),
+                                       spark.read.parquet(f"{base}/castaway_details.parquet"))
+    store = new_location(spark, "reactions")
+    parts = _parts(spark, sheet, ["entered_at", "sheet_row"])
+    for part in [*parts, parts[0]]:
+        current = sheet_plans.merge_entries(part, lookup, store)
+    assert rows_of(current) == rows_of(sheet_plans.reactions_upsert(spark, base))
 
 
 def test_watermark_drops_entries_that_arrive_too_late(spark, small, sheet_parts):
