@@ -109,8 +109,8 @@ def start_windowed_scores_stream(spark: SparkSession, source: str, table: str, c
     ``entered_at``. The watermark trails the newest entry seen by
     ``lateness``; an entry behind it is dropped (Spark applies a batch's
     watermark to input from the next batch but one, and never drops an entry
-    within the bound). A window is written once the watermark passes its end,
-    so each closed window is written exactly once."""
+    within the bound). Each batch writes the windows that it changed, open ones
+    included, so :func:`read_windowed_scores` never lacks the newest entries."""
     sheet = file_stream(spark, source, schemas.struct(schemas.REACTION_SHEET), files_per_batch)
     scored = sheet.withColumn("ack_score", flag_score([decode_flag(c) for c in SCORED_FLAGS]))
     windows = scored.withWatermark("entered_at", lateness).groupBy(
@@ -122,14 +122,16 @@ def start_windowed_scores_stream(spark: SparkSession, source: str, table: str, c
     def write(batch: DataFrame, epoch_id: int) -> None:
         write_epoch(batch, table, epoch_id)
 
-    writer = out.writeStream.outputMode("append").foreachBatch(write) \
+    writer = out.writeStream.outputMode("update").foreachBatch(write) \
         .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_windowed_scores(spark: SparkSession, table: str) -> DataFrame:
-    """The closed windows written so far."""
-    return read_epochs(spark, table, schemas.struct(
-        "window_start timestamp, window_end timestamp, entries long, mean_ack_score double")) \
-        .drop("epoch")
+    """All windows, each as its last change left it."""
+    written = read_epochs(spark, table, schemas.struct(
+        "window_start timestamp, window_end timestamp, entries long, mean_ack_score double"))
+    return written.groupBy("window_start", "window_end").agg(
+        F.max_by("entries", "epoch").alias("entries"),
+        F.max_by("mean_ack_score", "epoch").alias("mean_ack_score"))
