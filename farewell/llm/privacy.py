@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farewell.llm.joins import sendable
+from farewell.operators.graph import connected_components
 from farewell.runtime import read_table, shared_dir
 
 # Patterns of each kind. Each matches from left to right without overlaps. A
@@ -32,6 +33,11 @@ TERM = r"[\p{L}\p{N}]{3,}"
 MIN_DOCS = 10
 MIN_SHARE = 0.5
 MIN_BITS = 4.0
+# Near copies share many passages of this many words, estimated from this many
+# min-hashes; unrelated documents share next to none.
+PASSAGE_WORDS = 5
+N_HASHES = 64
+MIN_ALIKE = 0.15
 
 
 def luhn(digits: Column) -> Column:
@@ -98,6 +104,46 @@ def pattern_spans(docs: DataFrame) -> DataFrame:
     return searched.select("doc_id", "text", "row", *[placed(k).alias(k) for k in PATTERNS])
 
 
+def passage_hashes(text: Column) -> Column:
+    """A hash for each run of ``PASSAGE_WORDS`` words; a shorter text is one run."""
+    def passages(words: Column) -> Column:
+        out = words
+        for gap in range(1, PASSAGE_WORDS):
+            out = F.zip_with(out, F.slice(words, F.lit(gap + 1), F.size(words)),
+                             lambda a, b: F.xxhash64(a, b))
+        return F.slice(out, F.lit(1), F.greatest(F.size(words) - (PASSAGE_WORDS - 1), F.lit(1)))
+
+    # The words pass through an array of one element so that they are split only once.
+    words = F.transform(F.split(F.trim(F.lower(text)), r"\s+"), lambda w: F.xxhash64(w))
+    return F.flatten(F.transform(F.array(words), passages))
+
+
+def copy_groups(texts: DataFrame) -> DataFrame:
+    """Groups near copies among ``texts`` (``copy``, an id of the content, and ``rest``).
+
+    Each content has ``N_HASHES`` min-hashes of its passages. Contents that share one
+    are compared with one of them, and linked if ``MIN_ALIKE`` of all their min-hashes
+    agree: a phrase that unrelated documents share never links them. Returns ``copy``
+    and ``origin``, the same for all copies, for contents that have copies."""
+    hashes = texts.select("copy", F.explode(passage_hashes(F.col("rest"))).alias("passage")) \
+        .groupBy("copy").agg(F.array(*[
+            F.min(F.xxhash64("passage", F.lit(i))) for i in range(N_HASHES)]).alias("hashes")) \
+        .checkpoint()
+    listed = hashes.select("copy", F.posexplode("hashes").alias("place", "hash"))
+    # Another centre for each hash, so that copies meet even if some centres are unrelated.
+    centres = listed.groupBy("place", "hash").agg(
+        F.min_by("copy", F.xxhash64("copy", "place")).alias("centre"))
+    alike = F.aggregate(F.zip_with("hashes", "others", lambda a, b: (a == b).cast("int")),
+                        F.lit(0), lambda a, b: a + b)
+    links = listed.join(centres, ["place", "hash"]).where("copy != centre") \
+        .select("copy", "centre").distinct().join(hashes, "copy") \
+        .join(hashes.select(F.col("copy").alias("centre"), F.col("hashes").alias("others")), "centre") \
+        .where(alike >= MIN_ALIKE * N_HASHES) \
+        .select(F.col("copy").alias("src"), F.col("centre").alias("dst"))
+    return connected_components(None, links).select(
+        F.col("node").alias("copy"), F.col("component").alias("origin"))
+
+
 def term_hits(found: DataFrame, min_docs: int = MIN_DOCS, min_share: float = MIN_SHARE,
               min_bits: float = MIN_BITS) -> DataFrame | None:
     """Terms that disclose a protected value, with the documents that hold them.
@@ -106,39 +152,53 @@ def term_hits(found: DataFrame, min_docs: int = MIN_DOCS, min_share: float = MIN
     of three letters or digits or more. It discloses a value if at least
     ``min_share`` of its documents hold the value, that is at least ``min_bits``
     bits of information, and the evidence comes from ``min_docs`` documents.
-    Copies are one piece of evidence: documents are grouped by the smallest hash
-    of their terms, which near copies mostly share, and the effective number of
-    groups counts. Returns ``doc_id``, ``term``, or None if nothing is disclosed."""
+    Near copies, compared without their protected values, are one piece of evidence.
+    Returns ``doc_id``, ``term``, or None if nothing is disclosed."""
     terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
     total = found.count()
-    values = F.array_distinct(F.flatten(F.array(*[
-        F.transform(k, lambda m: F.concat_ws(":", m["kind"], m["value"])) for k in PATTERNS])))
-    held = found.where(F.size(values) > 0).select(terms.alias("terms"), values.alias("values")) \
-        .withColumn("evidence", F.array_min(F.transform("terms", lambda t: F.xxhash64(t))))
+    matches = F.flatten(F.array(*PATTERNS))
+    values = F.array_distinct(F.transform(
+        matches, lambda m: F.concat_ws(":", m["kind"], m["value"])))
+    held = found.where(F.size(matches) > 0).select(
+        "text", matches.alias("matches"), F.explode(values).alias("value"))
     # A value that many documents hold can't be worth min_bits to anybody.
-    known = held.select(F.explode("values").alias("value")).groupBy("value") \
-        .agg(F.count(F.lit(1)).alias("value_docs")) \
+    known = held.groupBy("value").agg(F.count(F.lit(1)).alias("value_docs")) \
         .where((F.col("value_docs") >= min_docs)
-               & (F.log2(F.lit(float(total)) / F.col("value_docs")) >= min_bits))
-    pairs = held.select("terms", "evidence", F.explode("values").alias("value")) \
-        .join(known, "value") \
-        .select("value", "value_docs", "evidence", F.explode("terms").alias("term")) \
+               & (F.log2(F.lit(float(total)) / F.col("value_docs")) >= min_bits)).checkpoint()
+    if known.isEmpty():
+        return None
+    rest = F.aggregate("matches", F.col("text"), lambda t, m: F.replace(t, m["value"], F.lit(" ")))
+    holders = held.join(known, "value").select("value", "value_docs", "text", rest.alias("rest")) \
+        .withColumn("copy", F.xxhash64("rest")).checkpoint()
+    evidence = holders.join(copy_groups(holders), "copy", "left") \
+        .withColumn("origin", F.coalesce("origin", "copy"))
+    # No term has more evidence than its value.
+    backed = evidence.groupBy("value").agg(F.count_distinct("origin").alias("origins")) \
+        .where(F.col("origins") >= min_docs).select("value")
+    pairs = evidence.join(backed, "value") \
+        .select("value", "value_docs", "origin", F.explode(terms).alias("term")) \
         .where(~F.contains(F.lower("value"), F.col("term"))) \
-        .groupBy("value", "value_docs", "term", "evidence").agg(F.count(F.lit(1)).alias("n")) \
+        .groupBy("value", "value_docs", "term", "origin").agg(F.count(F.lit(1)).alias("n")) \
         .groupBy("value", "value_docs", "term") \
-        .agg(F.sum("n").alias("both"), F.sum(F.col("n") * F.col("n")).alias("squares")) \
-        .where(F.col("both") * F.col("both") >= min_docs * F.col("squares")).checkpoint()
+        .agg(F.sum("n").alias("both"), F.count(F.lit(1)).alias("origins")) \
+        .where(F.col("origins") >= min_docs).checkpoint()
     n_pairs = pairs.count()
     if not n_pairs:
         return None
-    hits = found.select("doc_id", F.explode(terms).alias("term")) \
-        .join(sendable(pairs.select("term").distinct(), n_pairs), "term", "left_semi").checkpoint()
+    # Common words are candidates too: they are counted, and only disclosing terms are
+    # stored with their documents.
+    held_terms = found.select("doc_id", F.explode(terms).alias("term"))
+    term_docs = held_terms.join(sendable(pairs.select("term").distinct(), n_pairs), "term", "left_semi") \
+        .groupBy("term").agg(F.count(F.lit(1)).alias("term_docs"))
     share = F.col("both") / F.col("term_docs")
-    disclosing = pairs.join(hits.groupBy("term").agg(F.count(F.lit(1)).alias("term_docs")), "term") \
+    disclosing = pairs.join(term_docs, "term") \
         .where((share >= min_share)
-               & (F.log2(share * total / F.col("value_docs")) >= min_bits))
-    return hits.join(sendable(disclosing.select("term").distinct(), n_pairs), "term", "left_semi") \
-        .checkpoint()
+               & (F.log2(share * total / F.col("value_docs")) >= min_bits)) \
+        .select("term").distinct().checkpoint()
+    n_terms = disclosing.count()
+    if not n_terms:
+        return None
+    return held_terms.join(sendable(disclosing, n_terms), "term", "left_semi").checkpoint()
 
 
 def personal_spans(docs: DataFrame, min_docs: int = MIN_DOCS, min_share: float = MIN_SHARE,

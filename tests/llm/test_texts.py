@@ -62,6 +62,22 @@ def test_terms_that_disclose_a_value_are_found(spark):
     assert found[2003] == "one text in many copies by quixote at [email]"
 
 
+def test_unrelated_documents_are_evidence_though_they_share_common_words(spark):
+    # Made-up names and addresses for this test.
+    rng = random.Random(5)
+    words, common = [f"w{i}" for i in range(2000)], " ".join(f"common{i}" for i in range(40))
+    rows = [(i, " ".join(rng.choices(words, k=8)) + (" zorblat at bob@x.org " if i % 50 == 0 else " ")
+             + " ".join(rng.sample(common.split(), k=40)), "x") for i in range(1500)]
+    # Near copies: each has one other word.
+    text = rng.choices(words, k=60)
+    rows += [(2000 + i, " ".join([*text[:i], "other", *text[i + 1:], "quixote at carl@y.org"]), "x")
+             for i in range(30)]
+    found = {r.doc_id: r.text for r in
+             privacy.sanitise_rows(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(" [term] at [email] " in found[i] for i in range(0, 1500, 50))
+    assert all(found[2000 + i].endswith("quixote at [email]") for i in range(30))
+
+
 def test_reordered_benchmark_passages_are_found(spark):
     words = [f"t{i}" for i in range(40)]
     halves = " ".join(words[20:]) + " between " + " ".join(words[:20])
