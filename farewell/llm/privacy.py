@@ -30,7 +30,7 @@ PATTERNS = {
 NEEDS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": r"\+"}
 KINDS = (*PATTERNS, "term")
 TERM = r"[\p{L}\p{N}]{3,}"
-MIN_DOCS = 10
+MIN_DOCS = 3
 MIN_SHARE = 0.5
 MIN_BITS = 4.0
 # Near copies share many passages of this many words, estimated from this many

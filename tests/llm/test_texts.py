@@ -78,6 +78,18 @@ def test_unrelated_documents_are_evidence_though_they_share_common_words(spark):
     assert all(found[2000 + i].endswith("quixote at [email]") for i in range(30))
 
 
+def test_three_unrelated_documents_disclose_a_value(spark):
+    # Made-up names and addresses for this test.
+    rng = random.Random(7)
+    words = [f"w{i}" for i in range(300)]
+    rows = [(i, " ".join(rng.choices(words, k=60)) + (" zorblat at bob@x.org" if i < 3 else
+             " quixote at carl@y.org" if i < 5 else ""), "x") for i in range(300)]
+    found = {r.doc_id: r.text for r in
+             privacy.sanitise_rows(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(found[i].endswith(" [term] at [email]") for i in range(3))
+    assert all(found[i].endswith(" quixote at [email]") for i in range(3, 5))
+
+
 def test_reordered_benchmark_passages_are_found(spark):
     words = [f"t{i}" for i in range(40)]
     halves = " ".join(words[20:]) + " between " + " ".join(words[:20])
