@@ -1,6 +1,8 @@
 """Quality, personal data, decontamination, chat, scoring and packing on made-up rows."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -134,6 +136,39 @@ def test_target_texts_score_higher(spark):
     assert found[999] == 0
 
 
+def test_losses_equal_exact_counts(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(3000)]
+    rows = [(i, " ".join(rng.choices(words, k=300)), i % 3 == 0) for i in range(300)]
+    rows += [rows[0], (None, "red green red green red", True)]
+    tokenizer = domain_scores.Tokenizer(domain_scores.read_ranks())
+    start = domain_scores.VOCABULARY - 1
+    texts = [([start, *tokenizer.encode(text).tolist()], chosen) for _, text, chosen in rows]
+
+    def counted(chosen_only):
+        kept = [t for t, chosen in texts if chosen or not chosen_only]
+        return Counter(x for t in kept for x in t), Counter(p for t in kept for p in zip(t, t[1:]))
+
+    def loss(tokens, model, own):
+        (single, both), total = model, model[0].total()
+        mine, my_pairs = Counter(tokens), Counter(zip(tokens, tokens[1:]))
+        bits = 0
+        for a, b in zip(tokens, tokens[1:]):
+            alone = (single[b] - own * mine[b] + 1) / (total - own * len(tokens) + start + 1)
+            bits -= math.log2((both[a, b] - own * my_pairs[a, b] + 8 * alone)
+                              / (single[a] - own * mine[a] + 8))
+        return bits / (len(tokens) - 1)
+
+    target, corpus = counted(True), counted(False)
+    want = sorted((-1 if row[0] is None else row[0], loss(t, target, chosen), loss(t, corpus, True))
+                  for row, (t, chosen) in zip(rows, texts))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, in_target boolean")
+    for options in ({}, {"common_pairs": 2000}):
+        got = sorted((-1 if r.doc_id is None else r.doc_id, r.target_loss, r.corpus_loss)
+                     for r in domain_scores.domain_scores(docs, **options).collect())
+        assert np.allclose(got, want, rtol=1e-9)
+
+
 def test_packing_places_every_token_once(spark):
     rng = random.Random(6)
     rows = [(i, rng.choice([None, 0, 1, 5, 16, 17, 40, 64, 200, rng.randint(1, 64)])) for i in range(400)]
