@@ -31,7 +31,7 @@ MEASURED = 2_000
 MOST_WINDOWS = 24
 # Vectors of one list that are compared in one go, and rows that a task takes together.
 BLOCK = 1_000
-SHARD_ROWS = 50_000
+SHARD_ROWS = 10_000
 USABLE = ("exists(embedding, c -> c != 0) AND forall(embedding, c -> c IS NOT NULL "
           "AND NOT isnan(c) AND abs(c) < double('infinity'))")
 
@@ -92,19 +92,16 @@ def compare(units: np.ndarray, windows: np.ndarray, copies: np.ndarray, parts: n
     ``parts`` of a list, only pairs across them count here."""
     linked = units @ units.T >= least
     np.fill_diagonal(linked, False)
-    counted = np.zeros(len(units), dtype=np.int64)
-    split = parts.min() != parts.max()
-    early = np.where(windows <= last, windows, -1)
-    for begin in range(0, len(units), 128):
-        row, column = np.nonzero(linked[begin:begin + 128])
-        row += begin
-        if split:
-            across = parts[row] != parts[column]
-            row, column = row[across], column[across]
-        a, b = early[row], windows[column]
-        first = (a[:, :, None] == b[:, None, :]).sum(axis=(1, 2)) == COLLISIONS
-        np.add.at(counted, row[first], copies[column[first]])
-    return counted, spanning_links(linked)
+    # Vectors with the same windows so far share as many with any other.
+    alike, of = np.unique(np.where(windows <= last, windows, -1), axis=0, return_inverse=True)
+    known, place = np.unique(alike, return_inverse=True)
+    held = np.zeros((len(alike), len(known)), dtype=np.float32)
+    held[np.arange(len(alike))[:, None], place.reshape(alike.shape)] = 1
+    held[:, known < 0] = 0
+    counts_here = linked & ((held @ held.T)[of][:, of] == COLLISIONS)
+    if parts.min() != parts.max():
+        counts_here &= parts[:, None] != parts
+    return counts_here @ copies, spanning_links(linked)
 
 
 def vector_links(distinct: DataFrame, least: float) -> DataFrame:
@@ -144,7 +141,7 @@ def vector_links(distinct: DataFrame, least: float) -> DataFrame:
     shards = met.count() // SHARD_ROWS + 1
 
     def verify(shard: pd.DataFrame) -> pd.DataFrame:
-        counts, links = [], []
+        ends, found_here = [], []
         for (_, key, _, _), found in shard.groupby(["size", "key", "low", "high"], sort=False):
             if len(found) < 2:
                 continue
@@ -153,12 +150,10 @@ def vector_links(distinct: DataFrame, least: float) -> DataFrame:
                 np.stack(found["unit"].to_numpy()), np.stack(found["windows"].to_numpy()),
                 found["copies"].to_numpy(), found["part"].to_numpy(),
                 int(key) >> 16 * (COLLISIONS - 1), least)
-            some = counted > 0
-            counts.append(pd.DataFrame({"src": nodes[some], "found": counted[some]}))
-            if joined:
-                links.append(pd.DataFrame(nodes[np.array(joined)], columns=["src", "dst"]))
-        out = pd.concat([pd.DataFrame(columns=["src", "dst", "found"]), *counts, *links])
-        return out[["src", "dst", "found"]].astype("Int64")
+            found_here += [(i, n) for i, n in zip(nodes.tolist(), counted.tolist()) if n]
+            ends += [(int(nodes[i]), int(nodes[j])) for i, j in joined]
+        rows = [(i, j, None) for i, j in set(ends)] + [(i, None, n) for i, n in found_here]
+        return pd.DataFrame(rows, columns=["src", "dst", "found"], dtype="Int64")
 
     return met.join(placed.select("node", "copies", "unit", "windows"), "node") \
         .withColumn("shard", F.pmod(F.xxhash64("size", "key", "low", "high"), F.lit(shards))) \
