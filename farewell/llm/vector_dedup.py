@@ -118,17 +118,15 @@ def vector_links(distinct: DataFrame, least: float) -> DataFrame:
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for size, found in batch.groupby(batch["embedding"].map(len)):
-                units = unit_rows(np.stack(found["embedding"].to_numpy()))
+                units = unit_rows(np.stack(found["embedding"].to_numpy()).astype(float))
                 windows = far_windows(units, needed.get(size, default))
                 keys = np.stack([sum(windows[:, w].astype(np.int64) << 16 * k for k, w in enumerate(c))
                                  for c in combinations(range(windows.shape[1]), COLLISIONS)], axis=1)
-                yield pd.DataFrame({"node": found["node"].to_numpy(), "copies": found["copies"].to_numpy(),
-                                    "size": size, "unit": list(units), "windows": list(windows),
-                                    "keys": list(keys)})
+                yield pd.DataFrame({"node": found["node"].to_numpy(), "size": size,
+                                    "windows": list(windows), "keys": list(keys)})
 
-    placed = distinct.withColumn("embedding", F.col("embedding").cast("array<double>")).mapInPandas(
-        place, "node long, copies long, size int, unit array<double>, windows array<int>, "
-               "keys array<long>").checkpoint()
+    placed = distinct.select("node", "embedding").mapInPandas(
+        place, "node long, size int, windows array<int>, keys array<long>").checkpoint()
     listed = placed.select("node", "size", F.explode("keys").alias("key"))
     crowded = listed.groupBy("size", "key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     # A list of many vectors is cut into parts, and every two parts are compared somewhere.
@@ -138,25 +136,45 @@ def vector_links(distinct: DataFrame, least: float) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0), (parts - 1).cast("int")))) \
         .select("node", "size", "key", "part", F.least("part", "other").alias("low"),
                 F.greatest("part", "other").alias("high")).checkpoint()
+    # Lists with the same first window go to one task as long as it can hold them, so that a
+    # vector travels once for all of them.
     shards = met.count() // SHARD_ROWS + 1
+    spread = F.lit(shards // LINES + 1)
+    shard = F.pmod(F.xxhash64("size", "low", "high", F.col("key") % (1 << 16),
+                              F.shiftright("key", 16) % spread), F.lit(shards))
+    visits = met.groupBy(shard.alias("shard"), "node").agg(
+        F.collect_list(F.struct("key", "low", "high", "part")).alias("lists")) \
+        .select("shard", "node", *[F.col(f"lists.{c}").alias(c) for c in ("key", "low", "high", "part")])
 
     def verify(shard: pd.DataFrame) -> pd.DataFrame:
-        ends, found_here = [], []
-        for (_, key, _, _), found in shard.groupby(["size", "key", "low", "high"], sort=False):
-            if len(found) < 2:
-                continue
-            nodes = found["node"].to_numpy()
-            counted, joined = compare(
-                np.stack(found["unit"].to_numpy()), np.stack(found["windows"].to_numpy()),
-                found["copies"].to_numpy(), found["part"].to_numpy(),
-                int(key) >> 16 * (COLLISIONS - 1), least)
-            found_here += [(i, n) for i, n in zip(nodes.tolist(), counted.tolist()) if n]
-            ends += [(int(nodes[i]), int(nodes[j])) for i, j in joined]
-        rows = [(i, j, None) for i, j in set(ends)] + [(i, None, n) for i, n in found_here]
+        sizes = shard["embedding"].map(len).to_numpy()
+        of = np.repeat(np.arange(len(shard)), shard["key"].map(len))
+        listed = np.stack([sizes[of], *(np.concatenate(shard[c].to_numpy()) for c in
+                                        ("key", "low", "high"))])
+        part, order = np.concatenate(shard["part"].to_numpy()), np.lexsort(listed)
+        units = {size: unit_rows(np.stack(shard["embedding"][sizes == size].to_numpy()).astype(float))
+                 for size in np.unique(sizes)}
+        within = np.zeros(len(shard), dtype=np.int64)
+        for size in units:
+            within[sizes == size] = np.arange((sizes == size).sum())
+        windows, nodes, copies = shard["windows"].to_numpy(), shard["node"].to_numpy(), \
+            shard["copies"].to_numpy()
+        turns = np.nonzero((np.diff(listed[:, order]) != 0).any(axis=0))[0] + 1
+        links, counts = set(), np.zeros(len(shard), dtype=np.int64)
+        for found in np.split(order, turns):
+            if len(found) > 1:
+                rows, (size, key) = of[found], listed[:2, found[0]]
+                counted, joined = compare(
+                    units[size][within[rows]], np.stack(windows[rows]), copies[rows], part[found],
+                    int(key) >> 16 * (COLLISIONS - 1), least)
+                counts[rows] += counted
+                links.update((int(nodes[rows[i]]), int(nodes[rows[j]])) for i, j in joined)
+        rows = [(i, j, None) for i, j in links] + [
+            (i, None, n) for i, n in zip(nodes.tolist(), counts.tolist()) if n]
         return pd.DataFrame(rows, columns=["src", "dst", "found"], dtype="Int64")
 
-    return met.join(placed.select("node", "copies", "unit", "windows"), "node") \
-        .withColumn("shard", F.pmod(F.xxhash64("size", "key", "low", "high"), F.lit(shards))) \
+    return visits.join(distinct.select("node", "copies", "embedding"), "node") \
+        .join(placed.select("node", "windows"), "node") \
         .groupBy("shard").applyInPandas(verify, "src long, dst long, found long")
 
 
