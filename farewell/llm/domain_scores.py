@@ -46,8 +46,24 @@ def opened_pairs(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return opened, opened[:-1] * VOCABULARY + tokens
 
 
-def count_ngrams(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """``ngram`` and its counts ``target`` and ``corpus`` over all ``docs`` (``text``,
+def encoded(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """``texts`` (``doc_id``, ``text``, ``in_target``) with ``ids``, two bytes for each token,
+    in place of the text, and ``row``, a hash of all three columns."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ids = [tokenizer.encode(text).astype(np.uint16).tobytes() for text in batch["text"]]
+            yield batch.drop(columns="text").assign(ids=ids, doc_id=batch["doc_id"].astype("Int64"))
+
+    return texts.withColumn("row", F.xxhash64("doc_id", "text", "in_target")).mapInPandas(
+        run, "doc_id long, in_target boolean, row long, ids binary")
+
+
+def token_ids(stored: bytes) -> np.ndarray:
+    return np.frombuffer(stored, dtype=np.uint16).astype(np.int64)
+
+
+def count_ngrams(docs: DataFrame) -> DataFrame:
+    """``ngram`` and its counts ``target`` and ``corpus`` over all ``docs`` (``ids``,
     ``in_target``). Pairs have their number, token ``t`` has ``-1 - t``."""
     def counted(found: list[np.ndarray], chosen: list[np.ndarray]) -> pd.DataFrame:
         ngrams, places = np.unique(np.concatenate(found), return_inverse=True)
@@ -59,8 +75,8 @@ def count_ngrams(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found, chosen, size = [], [], 0
         for batch in batches:
-            for text, in_target in zip(batch["text"], batch["in_target"]):
-                tokens = tokenizer.encode(text)
+            for ids, in_target in zip(batch["ids"], batch["in_target"]):
+                tokens = token_ids(ids)
                 if not len(tokens):
                     continue
                 opened, pairs = opened_pairs(tokens)
@@ -73,7 +89,7 @@ def count_ngrams(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         if found:
             yield counted(found, chosen)
 
-    return docs.select("text", "in_target") \
+    return docs.select("ids", "in_target") \
         .mapInPandas(run, "ngram long, target long, corpus long") \
         .groupBy("ngram").agg(F.sum("target").alias("target"), F.sum("corpus").alias("corpus"))
 
@@ -134,7 +150,9 @@ def domain_scores(docs: DataFrame, ranks: bytes | None = None,
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                         F.coalesce("text", F.lit("")).alias("text"),
                         F.coalesce("in_target", F.lit(False)).alias("in_target"))
-    ngrams = count_ngrams(texts, tokenizer).checkpoint()
+    # Texts are encoded once; counting and scoring read the stored ids.
+    stored = encoded(texts, tokenizer).checkpoint()
+    ngrams = count_ngrams(stored).checkpoint()
     found, token_counts = fetch(ngrams.where("ngram < 0"))
     tokens = np.zeros((2, VOCABULARY))
     tokens[:, -1 - found] = token_counts
@@ -158,9 +176,9 @@ def domain_scores(docs: DataFrame, ranks: bytes | None = None,
 
         for batch in batches:
             heads, rare, size = [], [], 0
-            for row, doc_id, text, chosen in zip(
-                    batch["row"], batch["doc_id"].astype("Int64"), batch["text"], batch["in_target"]):
-                ids = tokenizer.encode(text)
+            for row, doc_id, encoding, chosen in zip(
+                    batch["row"], batch["doc_id"].astype("Int64"), batch["ids"], batch["in_target"]):
+                ids = token_ids(encoding)
                 losses = (0.0, 0.0)
                 if len(ids):
                     losses, (pair, times, *added) = scorer.losses(ids, chosen)
@@ -175,7 +193,7 @@ def domain_scores(docs: DataFrame, ranks: bytes | None = None,
                 yield from parts(heads, rare)
 
     # Rows alike in all columns are summed together, and returned as often as they came.
-    scored = texts.withColumn("row", F.xxhash64("doc_id", "text", "in_target")).mapInPandas(
+    scored = stored.mapInPandas(
         run, "row long, doc_id long, n_tokens long, ngram long, times int, times_target int, "
              "target double, corpus double")
     counts = pairs.where(~is_common).select(
