@@ -28,7 +28,7 @@ TIMES = 5
 # Words that a task takes, words in a box, and words that the top of the trees is built from.
 TASK_WORDS = 4_000
 BOX_WORDS = 16
-TOP_SAMPLE = 200_000
+TOP_SAMPLE = 50_000
 # Pairs of a word and a box that are looked at together.
 AT_ONCE = 200_000
 
