@@ -65,13 +65,16 @@ def summarize_totals(totals: DataFrame, seasons: DataFrame, version: str = "US",
         .withColumn("country", last_word("location")).select(*SUMMARY_COLUMNS, *keep)
 
 
+def summary_of_seasons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each US season's rounded mean score against the rounded series mean,
+    with season facts and the country of filming."""
+    return summarize_seasons(scored_reactions(spark, base_dir), read_table(spark, base_dir, "seasons"))
+
+
 def season_summary(spark: SparkSession, base_dir: str,
                    publish_base: str | None = None) -> DataFrame:
-    """Each US season's rounded mean score against the rounded series mean,
-    with season facts and the country of filming, published and returned as stored."""
-    summary = summarize_seasons(scored_reactions(spark, base_dir),
-                                read_table(spark, base_dir, "seasons"))
-    return replace_published(summary, publish_base or f"{shared_dir(spark)}/season-summary",
+    """The :func:`summary_of_seasons`, published and returned as stored."""
+    return replace_published(summary_of_seasons(spark, base_dir), publish_base or f"{shared_dir(spark)}/season-summary",
                              "season_summary", schemas.struct(schemas.SEASON_SUMMARY))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farewell.plans import lookup, outputs, reactions, schemas, summary
 from farewell.runtime import new_location
 from farewell.sources import current_run, read_csv, read_published, read_records
-from farewell.sources.publish import output_dir
+from farewell.sources.publish import output_dir, superseded_folders
 from tests.conftest import rows_of
 
 
@@ -112,6 +112,8 @@ def test_second_publication_replaces_the_first(spark, small):
     run = current_run(spark, base)
     second = lookup.vote_off_lookup(spark, small, base)
     assert current_run(spark, base) != run
+    assert superseded_folders(spark, base) == [f"{base}/runs/{run}"]
+    assert superseded_folders(spark, new_location(spark, "nothing")) == []
     stored = read_published(spark, base, "lookup", schema)
     assert rows_of(first) == rows_of(second) == rows_of(stored)
     assert rows_of(read_published(spark, base, "lookup", schema, fmt="csv")) == rows_of(stored)

@@ -39,12 +39,13 @@ def test_results_do_not_depend_on_partitioning(spark, odd, job):
     assert one == many
 
 
-@pytest.mark.parametrize("job", [lookup.vote_off_lookup, reactions.reaction_scoring,
-                                 reactions.parting_quotes, summary.season_summary])
+@pytest.mark.parametrize("job", [lookup.lookup_in_log_order, reactions.scored_reactions,
+                                 reactions.cleaned_quotes, summary.summary_of_seasons])
 def test_core_plans_stay_in_the_jvm(spark, small, job):
     df = job(spark, small)
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "vote_history.parquet" in plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     for line in plan.splitlines():
         if "Window [" in line and "windowspecdefinition" in line:
@@ -53,7 +54,7 @@ def test_core_plans_stay_in_the_jvm(spark, small, job):
 
 
 def test_vote_log_read_once_in_chain(spark, small):
-    df = reactions.parting_quotes(spark, small)
+    df = reactions.cleaned_quotes(spark, small)
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final.count("vote_history.parquet") == 1
