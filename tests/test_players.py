@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farewell.plans import captions, editions, intervals, names, players, search, survival
+from farewell.plans import captions, editions, intervals, names, patterns, players, search, survival, timing
 from farewell.streaming import sessions
 from tests.conftest import assert_same, duck, rows_of
 
@@ -17,9 +17,13 @@ from tests.conftest import assert_same, duck, rows_of
 @pytest.mark.parametrize("job,sql", [
     (survival.exit_survival, survival.EXIT_SURVIVAL_SQL),
     (search.ranked_quote_search, search.RANKED_QUOTE_SEARCH_SQL),
+    (timing.newest_season_at_entry, timing.NEWEST_SEASON_AT_ENTRY_SQL),
+    (patterns.reaction_cube, patterns.REACTION_CUBE_SQL),
+    (patterns.vote_patterns, patterns.VOTE_PATTERNS_SQL),
     (editions.weekly_editions, editions.WEEKLY_EDITIONS_SQL),
     (lambda spark, base: sessions.entry_sessions(spark.read.parquet(f"{base}/reaction_sheet.parquet")),
-     sessions.CODING_SESSIONS_SQL)], ids=["survival", "search", "editions", "sessions"])
+     sessions.CODING_SESSIONS_SQL)], ids=[
+        "survival", "search", "newest season", "cube", "orders", "editions", "sessions"])
 def test_matches_duckdb(spark, request, which, job, sql):
     base = request.getfixturevalue(which)
     assert_same(job(spark, base), duck(base, sql))
