@@ -17,7 +17,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farewell.llm.joins import sendable
 from farewell.llm.tokens import Tokenizer, read_ranks
 from farewell.runtime import read_table, shared_dir, ship_package
 
@@ -47,15 +46,14 @@ def opened_pairs(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def encoded(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """``texts`` (``doc_id``, ``text``, ``in_target``) with ``ids``, two bytes for each token,
-    in place of the text, and ``row``, a hash of all three columns."""
+    """``texts`` (``doc_id``, ``text``) with ``ids``, two bytes for each token,
+    in place of the text."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids = [tokenizer.encode(text).astype(np.uint16).tobytes() for text in batch["text"]]
             yield batch.drop(columns="text").assign(ids=ids, doc_id=batch["doc_id"].astype("Int64"))
 
-    return texts.withColumn("row", F.xxhash64("doc_id", "text", "in_target")).mapInPandas(
-        run, "doc_id long, in_target boolean, row long, ids binary")
+    return texts.mapInPandas(run, "doc_id long, ids binary")
 
 
 def token_ids(stored: bytes) -> np.ndarray:
@@ -136,9 +134,10 @@ class Scorer:
         return losses, [pairs[~common], times[~common], *added]
 
 
-def domain_scores(docs: DataFrame, ranks: bytes | None = None,
+def domain_scores(docs: DataFrame, targets: DataFrame, ranks: bytes | None = None,
                   common_pairs: int = COMMON_PAIRS) -> DataFrame:
-    """Scores ``docs`` (``doc_id``, ``text``, boolean ``in_target``), a row each.
+    """Scores ``docs`` (``doc_id``, ``text``), a row each. ``targets`` has the ``doc_id`` of
+    those in the target domain.
 
     Returns ``doc_id``, ``n_tokens``, ``target_loss`` and ``corpus_loss`` in bits for
     each token, and ``score``, their difference. Texts without tokens score 0.
@@ -148,10 +147,13 @@ def domain_scores(docs: DataFrame, ranks: bytes | None = None,
     shared_dir(spark)
     tokenizer = Tokenizer(ranks or read_ranks())
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                        F.coalesce("text", F.lit("")).alias("text"),
-                        F.coalesce("in_target", F.lit(False)).alias("in_target"))
-    # Texts are encoded once; counting and scoring read the stored ids.
-    stored = encoded(texts, tokenizer).checkpoint()
+                        F.coalesce("text", F.lit("")).alias("text"))
+    chosen = targets.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(True).alias("in_target")).distinct()
+    # Texts are encoded once; everything after that, the join too, moves and reads two
+    # bytes for each token.
+    stored = encoded(texts, tokenizer).join(chosen, "doc_id", "left") \
+        .withColumn("in_target", F.coalesce("in_target", F.lit(False))) \
+        .withColumn("row", F.xxhash64("doc_id", "ids", "in_target")).checkpoint()
     ngrams = count_ngrams(stored).checkpoint()
     found, token_counts = fetch(ngrams.where("ngram < 0"))
     tokens = np.zeros((2, VOCABULARY))
@@ -217,7 +219,5 @@ def domain_scores(docs: DataFrame, ranks: bytes | None = None,
 
 def good_text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scores the whole ``documents`` table against those labelled good and harmless."""
-    good = read_table(spark, base_dir, "labels").where("quality = 1 AND toxic = 0") \
-        .select("doc_id").distinct().withColumn("in_target", F.lit(True))
-    return domain_scores(read_table(spark, base_dir, "documents").select("doc_id", "text")
-                         .join(sendable(good, good.count()), "doc_id", "left"))
+    good = read_table(spark, base_dir, "labels").where("quality = 1 AND toxic = 0")
+    return domain_scores(read_table(spark, base_dir, "documents"), good)

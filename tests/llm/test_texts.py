@@ -129,8 +129,9 @@ def test_target_texts_score_higher(spark):
         return " ".join(rng.choices(words, k=50))
     near, far = ["red", "green", "blue", "pink"], ["north", "south", "east", "west"]
     rows = [(i, text(far if i % 2 else near), i % 2 == 0 and i < 150) for i in range(200)]
-    found = {r.doc_id: r.score for r in domain_scores.domain_scores(spark.createDataFrame(
-        [*rows, (999, None, None)], "doc_id long, text string, in_target boolean")).collect()}
+    docs = spark.createDataFrame([*rows, (999, None, None)], "doc_id long, text string, in_target boolean")
+    found = {r.doc_id: r.score for r in
+             domain_scores.domain_scores(docs, docs.where("in_target")).collect()}
     unseen = range(150, 200)
     assert min(found[i] for i in unseen if i % 2 == 0) > max(found[i] for i in unseen if i % 2)
     assert found[999] == 0
@@ -140,7 +141,7 @@ def test_losses_equal_exact_counts(spark):
     rng = random.Random(8)
     words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(3000)]
     rows = [(i, " ".join(rng.choices(words, k=300)), i % 3 == 0) for i in range(300)]
-    rows += [rows[0], (None, "red green red green red", True)]
+    rows += [rows[0], (None, "red green red green red", False)]
     tokenizer = domain_scores.Tokenizer(domain_scores.read_ranks())
     start = domain_scores.VOCABULARY - 1
     texts = [([start, *tokenizer.encode(text).tolist()], chosen) for _, text, chosen in rows]
@@ -165,7 +166,7 @@ def test_losses_equal_exact_counts(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, in_target boolean")
     for options in ({}, {"common_pairs": 2000}):
         got = sorted((-1 if r.doc_id is None else r.doc_id, r.target_loss, r.corpus_loss)
-                     for r in domain_scores.domain_scores(docs, **options).collect())
+                     for r in domain_scores.domain_scores(docs, docs.where("in_target"), **options).collect())
         assert np.allclose(got, want, rtol=1e-9)
 
 
