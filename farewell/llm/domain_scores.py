@@ -150,8 +150,8 @@ def domain_scores(docs: DataFrame, targets: DataFrame, ranks: bytes | None = Non
                         F.coalesce("text", F.lit("")).alias("text"))
     chosen = targets.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(True).alias("in_target")).distinct()
     # Texts are encoded once; everything after that, the join too, moves and reads two
-    # bytes for each token.
-    stored = encoded(texts, tokenizer).join(chosen, "doc_id", "left") \
+    # bytes for each token. The join is the same for short and long lists of targets.
+    stored = encoded(texts, tokenizer).join(chosen.hint("merge"), "doc_id", "left") \
         .withColumn("in_target", F.coalesce("in_target", F.lit(False))) \
         .withColumn("row", F.xxhash64("doc_id", "ids", "in_target")).checkpoint()
     ngrams = count_ngrams(stored).checkpoint()
