@@ -10,6 +10,8 @@ that the term discloses. Terms above both thresholds become spans too.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,8 @@ MIN_BITS = 4.0
 PASSAGE_WORDS = 5
 N_HASHES = 64
 MIN_ALIKE = 0.15
+# Matches, or characters, of a long text that are looked at together.
+BLOCK = 256
 
 
 def luhn(digits: Column) -> Column:
@@ -66,22 +70,44 @@ def is_valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of ``value``, which is computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def all_before(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """For each of the integers ``values``, what ``add`` makes of 0 and all before it.
+
+    Blocks are added up first, so that very long arrays take little more for each value."""
+    def total(some: Column) -> Column:
+        return F.aggregate(some, F.lit(0), add)
+
+    def block_totals(xs: Column) -> Column:
+        blocks = F.sequence(F.lit(0), F.floor(F.size(xs) / BLOCK).cast("int"))
+        return F.transform(blocks, lambda i: total(F.slice(xs, i * BLOCK + 1, BLOCK)))
+
+    def sums(xs: Column, blocks: Column) -> Column:
+        return F.transform(xs, lambda _, i: add(
+            F.element_at(blocks, F.floor(i / BLOCK).cast("int") + 1),
+            total(F.slice(xs, i - i % BLOCK + 1, i % BLOCK))))
+
+    return let(values, lambda xs: let(
+        let(block_totals(xs), lambda own: F.transform(own, lambda _, i: total(F.slice(own, F.lit(1), i)))),
+        lambda blocks: sums(xs, blocks)))
+
+
 def placed(kind: str) -> Column:
     """Valid matches of ``kind`` as an array of ``kind``, ``start``, ``end`` (code
     points, end exclusive) and ``value``, from the matches and the text between
     them: a match begins after everything before it."""
     found, between = F.col(f"{kind}.found"), F.col(f"{kind}.between")
     empty = F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
-    spans = F.aggregate(
-        F.zip_with(found, F.slice(between, F.lit(1), F.size(found)),
-                   lambda value, gap: F.struct(value.alias("value"), F.length(gap).alias("gap"))),
-        F.struct(F.lit(0).alias("at"), empty.alias("out")),
-        lambda a, m: F.struct(
-            (a["at"] + m["gap"] + F.length(m["value"])).alias("at"),
-            F.array_append(a["out"], F.struct(
-                F.lit(kind).alias("kind"), (a["at"] + m["gap"]).alias("start"),
-                (a["at"] + m["gap"] + F.length(m["value"])).alias("end"),
-                m["value"].alias("value"))).alias("out")))["out"]
+    gaps = F.transform(F.slice(between, F.lit(1), F.size(found)), lambda gap: F.length(gap))
+    parts = F.zip_with(found, gaps, lambda value, gap: F.length(value) + gap)
+    starts = F.zip_with(all_before(parts, lambda a, b: a + b), gaps, lambda a, b: a + b)
+    spans = F.zip_with(found, starts, lambda value, start: F.struct(
+        F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(value)).alias("end"),
+        value.alias("value")))
     return F.when(F.size(found) > 0, F.filter(spans, lambda m: is_valid(kind, m["value"]))) \
         .otherwise(empty)
 
@@ -234,16 +260,25 @@ def sanitise_rows(docs: DataFrame, min_docs: int = MIN_DOCS, min_share: float =
         F.flatten(F.array(*KINDS)), lambda m: F.struct(
             m["start"].alias("start"), (-m["end"]).alias("longest_first"), m["kind"].alias("kind"))))
         .alias("spans"))
+
+    def piece(blocks: Column, start: Column, end: Column) -> Column:
+        """The text from ``start`` to ``end``, from its blocks of ``BLOCK`` characters."""
+        first = F.floor(start / BLOCK).cast("int")
+        near = F.array_join(F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1), "")
+        return F.substring(near, start % BLOCK + 1, end - start)
+
+    def rebuilt(blocks: Column, reached: Column) -> Column:
+        """Each span's text before it and its kind, unless an earlier one ``reached`` into it."""
+        parts = F.zip_with("spans", reached, lambda s, at: F.when(s["start"] < at, "").otherwise(
+            F.concat(piece(blocks, at, s["start"]), F.lit("["), s["kind"], F.lit("]"))))
+        end = F.array_max(F.transform("spans", lambda s: -s["longest_first"]))
+        return F.concat(F.array_join(parts, ""), piece(blocks, end, F.length("text")))
+
+    reached = all_before(F.transform("spans", lambda s: -s["longest_first"]), lambda a, b: F.greatest(a, b))
+    blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
     text = F.col("text")
-    rebuilt = F.aggregate(
-        "spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda a, s: F.struct(
-            F.greatest(a["at"], -s["longest_first"]).alias("at"),
-            F.when(s["start"] < a["at"], a["out"]).otherwise(F.concat(
-                a["out"], F.substring(text, a["at"] + 1, s["start"] - a["at"]),
-                F.lit("["), s["kind"], F.lit("]"))).alias("out")),
-        lambda a: F.concat(a["out"], F.substring(text, a["at"] + 1, F.length(text))))
-    clean = spans.select("row", F.when(F.size("spans") > 0, rebuilt).otherwise(text).alias("text"))
+    generalised = let(blocks, lambda b: let(reached, lambda r: rebuilt(b, r)))
+    clean = spans.select("row", F.when(F.size("spans") > 0, generalised).otherwise(text).alias("text"))
     return clean.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`")
                           for c in docs.columns])
 
