@@ -165,13 +165,15 @@ def quality_scores(docs: DataFrame, forest: Forest) -> DataFrame:
 def good_documents(docs: DataFrame, forest: Forest, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that score at least ``threshold``, with all their columns."""
     ship_package(docs.sparkSession)
+    text = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(
-                score_texts(forest, batch.column("text").to_pylist()) >= threshold))
+            yield batch.filter(pa.array(score_texts(forest, batch.column(text).to_pylist()) >= threshold))
 
-    return docs.mapInArrow(run, docs.schema)
+    # Plain names on the way, as any others may have a meaning in SQL.
+    numbered = docs.toDF(*[f"_{i}" for i in range(len(docs.columns))])
+    return numbered.mapInArrow(run, numbered.schema).toDF(*docs.columns)
 
 
 def classified_quality(spark: SparkSession, base_dir: str) -> DataFrame:
