@@ -17,6 +17,11 @@ from farewell.llm import decontamination, packing, privacy, quality_model, simha
 from farewell.runtime import new_location, read_table
 
 
+def without(docs: DataFrame, named: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is not in ``named``."""
+    return docs.join(named, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     labels = read_table(spark, base_dir, "labels")
@@ -26,13 +31,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group."""
     copies = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, copies)
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
     leaks = decontamination.benchmark_overlap(docs, read_table(spark, base_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, leaks.select("doc_id").distinct())
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
