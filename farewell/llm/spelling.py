@@ -180,7 +180,8 @@ def with_near_words(uses: DataFrame) -> DataFrame:
     sized = uses.withColumn("length", F.length("word"))
     lengths = {r["length"]: r["count"] for r in sized.groupBy("length").count().collect()}
     total = sum(lengths.values())
-    sample = sized.orderBy(F.xxhash64("word")).limit(TOP_SAMPLE).toPandas()
+    # About TOP_SAMPLE words, or all if there are no more.
+    sample = sized.where(F.pmod(F.xxhash64("word"), F.lit(max(total, 1))) < TOP_SAMPLE).toPandas()
     share = max(len(sample), 1) / max(total, 1)
     tops = {int(n): CountTree(letter_counts(code_points(g["word"].tolist(), int(n))),
                               max(int(TASK_WORDS * share), 1), tight=False)

@@ -109,8 +109,10 @@ def vector_links(distinct: DataFrame, least: float) -> DataFrame:
 
     Returns rows of two kinds: ``src`` with ``found``, vectors linked to it that one task
     counted, and ``src`` with ``dst``, links that join all that are joined."""
-    samples = distinct.select(F.col("embedding").cast("array<double>").alias("embedding")) \
-        .orderBy(F.xxhash64("embedding")).limit(MEASURED).toPandas()["embedding"]
+    # About MEASURED vectors, or all if there are no more.
+    chosen = F.pmod(F.xxhash64("embedding"), F.lit(max(distinct.count(), 1))) < MEASURED
+    samples = distinct.where(chosen).select(F.col("embedding").cast("array<double>")
+                                            .alias("embedding")).toPandas()["embedding"]
     needed = {size: windows_needed(np.stack(found.to_numpy()), least)
               for size, found in samples.groupby(samples.map(len))}
     default = max(needed.values(), default=COLLISIONS)
