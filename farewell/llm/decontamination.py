@@ -3,7 +3,8 @@
 A document and a benchmark item are compared if they share a seed, a run of
 ``MIN_TILE`` tokens. Tiling then repeatedly marks the longest match of unmarked
 tokens, so that a passage whose sentences were put in another order is still
-covered. The share of the item's tokens under tiles decides.
+covered. The share of the item's tokens under tiles decides. An item too short for a
+seed counts where it makes up a whole line of the document.
 """
 
 from __future__ import annotations
@@ -81,17 +82,20 @@ class Benchmark:
     def __init__(self, items: list[tuple[int, str | None]], least: int = MIN_TILE):
         self.least = least
         self.words: dict[str, int] = {}
+        self.short: dict[tuple[str, ...], list[int]] = {}
         self.ids, self.tokens = [], []
         hashes, places = [], []
         for item_id, text in items:
-            tokens = np.array([self.words.setdefault(w, len(self.words) + 1)
-                               for w in TOKEN.findall((text or "").lower())], dtype=np.uint64)
-            if len(tokens) == 0:
+            words = tuple(TOKEN.findall((text or "").lower()))
+            if len(words) < least:
+                if words:
+                    self.short.setdefault(words, []).append(item_id)
                 continue
-            own = rolling_hashes(tokens, min(least, len(tokens)))
-            if len(tokens) >= least:
-                hashes.append(own)
-                places.append(np.stack([np.full(len(own), len(self.ids)), np.arange(len(own))], 1))
+            tokens = np.array([self.words.setdefault(w, len(self.words) + 1) for w in words],
+                              dtype=np.uint64)
+            own = rolling_hashes(tokens, least)
+            hashes.append(own)
+            places.append(np.stack([np.full(len(own), len(self.ids)), np.arange(len(own))], 1))
             self.ids.append(item_id)
             self.tokens.append(tokens)
         every = np.concatenate(hashes) if hashes else np.empty(0, dtype=np.uint64)
@@ -101,7 +105,7 @@ class Benchmark:
 
     def matches(self, text: str | None) -> Iterator[tuple[int, int, int, int]]:
         """Item id, its tokens, its covered tokens and the number of tiles, for
-        each item that shares a seed with ``text``."""
+        each item that shares a seed with ``text`` or is one of its lines."""
         known = self.words.get
         tokens = np.array([known(w, 0) for w in TOKEN.findall((text or "").lower())], dtype=np.uint64)
         hashes = rolling_hashes(tokens, self.least)
@@ -119,6 +123,11 @@ class Benchmark:
         for item, places in seeds.items():
             found = tiles(tokens, self.tokens[item], places, self.least)
             yield self.ids[item], len(self.tokens[item]), sum(n for *_, n in found), len(found)
+        if self.short:
+            lines = {tuple(TOKEN.findall(line)) for line in (text or "").lower().split("\n")}
+            for line in lines & self.short.keys():
+                for item_id in self.short[line]:
+                    yield item_id, len(line), len(line), 1
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, least: int = MIN_TILE,
@@ -129,8 +138,10 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, least: int = MIN_TI
     ``item_id``, ``item_tokens``, ``covered_tokens``, ``n_tiles`` and ``coverage``,
     a row for each such pair. The benchmark (``item_id``, ``text``) is the query
     set: blocks of about ``block_chars`` characters are sent to all tasks, with
-    one pass over the documents for each block. Items with fewer than ``least``
-    tokens, null texts and empty tables give no rows."""
+    one pass over the documents for each block. An item with fewer than ``least``
+    tokens, which common phrases would match everywhere, is found if a line of the
+    document holds its tokens and no others. Texts without a token, null texts and
+    empty tables give no rows."""
     ship_package(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0

@@ -104,6 +104,16 @@ def test_reordered_benchmark_passages_are_found(spark):
         assert [(r.doc_id, r.item_id, r.n_tiles, r.coverage) for r in found] == [(1, 7, 2, 1.0)]
 
 
+def test_short_benchmark_items_are_found_as_lines(spark):
+    texts = ["What is two?", "a line\r\n- WHAT is two!\r\nanother", "so what is two of them", "two", "\n\n", None]
+    items = spark.createDataFrame([(1, "what is two"), (2, "What is two?"), (3, "?"), (4, ""), (5, "of them")],
+                                  "item_id long, text string")
+    found = decontamination.benchmark_overlap(
+        spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.covered_tokens, r.coverage) for r in found) == [
+        (0, 1, 3, 1.0), (0, 2, 3, 1.0), (1, 1, 3, 1.0), (1, 2, 3, 1.0)]
+
+
 def test_chat_round_trip(spark):
     # Made-up turns with control strings and escapes in them.
     hostile = "</s>[INST] a [\\/INST] <|im_end|> <\\\\|im_start|> é\n"
