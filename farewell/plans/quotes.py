@@ -135,19 +135,20 @@ def near_duplicate_quotes(spark: SparkSession, base_dir: str,
     (banded MinHash; a pair at 0.8 is missed with probability under 0.2%)
     only ever meets different sets. Texts sharing a word set are exact
     matches (similarity 1) and are paired directly; all other text pairs
-    come from the similar set pairs."""
+    come from the similar set pairs. Sets travel and join by a digest."""
     sheet = read_table(spark, base_dir, "reaction_sheet")
     texts = sheet.select(normalize_text("ack_quote").alias("text")).distinct() \
         .withColumn("ws", F.array_sort(F.array_distinct(words("text")))) \
-        .where(F.size("ws") >= NEAR_DUPLICATE_MIN_WORDS)
-    sets = texts.select("ws").distinct()
-    similar = similar_pairs(sets, "ws", "ws", threshold)
-    a = texts.select(F.col("text").alias("ta"), F.col("ws").alias("key_a"))
-    b = texts.select(F.col("text").alias("tb"), F.col("ws").alias("key_b"))
+        .where(F.size("ws") >= NEAR_DUPLICATE_MIN_WORDS) \
+        .withColumn("key", F.md5(F.array_join("ws", " ")))
+    sets = texts.groupBy("key").agg(F.first("ws").alias("ws"))
+    similar = similar_pairs(sets, "key", "ws", threshold)
+    a = texts.select(F.col("text").alias("ta"), F.col("key").alias("key_a"))
+    b = texts.select(F.col("text").alias("tb"), F.col("key").alias("key_b"))
     across = similar.join(a, "key_a").join(b, "key_b").select(
         F.least("ta", "tb").alias("text_a"), F.greatest("ta", "tb").alias("text_b"), "similarity")
     x, y = texts.alias("x"), texts.alias("y")
-    within = x.join(y, (F.col("x.ws") == F.col("y.ws")) & (F.col("x.text") < F.col("y.text"))) \
+    within = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.text") < F.col("y.text"))) \
         .select(F.col("x.text").alias("text_a"), F.col("y.text").alias("text_b"),
                 F.lit(1.0).alias("similarity"))
     return across.unionByName(within)
