@@ -3,16 +3,18 @@
 All vectors are projected on many random lines. Two near vectors lie close together on
 every line, but in its middle a window around a vector holds nearly all others. Far out
 it holds few. So each vector keeps the lines on which it lies farthest out, and collides
-with those that keep the same ends. Near pairs collide in at least ``COLLISIONS``
+with those that keep the same ends. Near pairs collide in at least a given number of
 windows with a probability that is measured and set beforehand; the windows are taken
 that many at a time as keys, so that a pair meets only once its count is reached. Each
-pair that meets is verified.
+pair that meets is verified. The more vectors there are, the more collisions are asked
+for, or unrelated ones would meet ever more often.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -24,7 +26,9 @@ from farewell.runtime import read_table, shared_dir, ship_package
 
 LEAST_COSINE = 0.9
 LINES = 1024
-COLLISIONS = 2
+# Collisions asked for, and unrelated vectors that one may meet before it is one more.
+COLLISIONS, MOST_COLLISIONS = 2, 4
+CHANCE_MEETINGS = 100
 # Share of pairs just at the least cosine that must meet, and vectors it is measured on.
 RECALL = 0.95
 MEASURED = 2_000
@@ -50,24 +54,39 @@ def far_windows(units: np.ndarray, windows: int) -> np.ndarray:
     return np.sort(2 * far + (np.take_along_axis(at, far, axis=1) > 0), axis=1)
 
 
-def windows_needed(sample: np.ndarray, least: float, recall: float = RECALL) -> int:
+def windows_needed(sample: np.ndarray, least: float, collisions: int = COLLISIONS,
+                   recall: float = RECALL) -> int:
     """The fewest windows with which a share ``recall`` of the pairs made from ``sample``
-    and a vector just ``least`` away from each collide often enough."""
+    and a vector just ``least`` away from each have ``collisions`` or more."""
     rng = np.random.default_rng(0)
     units = unit_rows(sample)
     away = rng.standard_normal(units.shape)
     away -= (away * units).sum(axis=1, keepdims=True) * units
     if units.shape[1] == 1:
-        return COLLISIONS
+        return collisions
     others = least * units + np.sqrt(1 - least ** 2) * unit_rows(away)
-    for windows in range(COLLISIONS, MOST_WINDOWS):
+    for windows in range(collisions, MOST_WINDOWS):
         a, b = far_windows(units, windows), far_windows(others, windows)
         shared = (a[:, :, None] == b[:, None, :]).sum(axis=(1, 2))
-        if (shared >= COLLISIONS).mean() >= recall:
+        if (shared >= collisions).mean() >= recall:
             return windows
     return MOST_WINDOWS
 
 
+def meeting_rule(sample: np.ndarray, vectors: int, least: float) -> tuple[int, int]:
+    """The collisions to ask for and the windows to keep among so many ``vectors``.
+
+    The share of near pairs that meet is the same for every number of collisions."""
+    collisions, windows = COLLISIONS, windows_needed(sample, least)
+    while collisions < MOST_COLLISIONS and vectors * comb(windows, collisions) ** 2 \
+            > CHANCE_MEETINGS * comb(2 * LINES, collisions):
+        more = windows_needed(sample, least, collisions + 1)
+        if more == MOST_WINDOWS:
+            break
+        collisions, windows = collisions + 1, more
+    return collisions, windows
+
+
 def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
     """Links of a symmetric matrix that join all it joins, fewer than its rows."""
     left, links = np.ones(len(linked), dtype=bool), []
@@ -84,11 +103,11 @@ def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
 
 
 def compare(units: np.ndarray, windows: np.ndarray, copies: np.ndarray, parts: np.ndarray,
-            last: int, least: float) -> tuple[np.ndarray, list[tuple[int, int]]]:
+            last: int, collisions: int, least: float) -> tuple[np.ndarray, list[tuple[int, int]]]:
     """Links among the vectors of one list: how many each vector has, and spanning ones.
 
-    A pair that meets in several lists is counted in the one whose key, which ends with
-    window ``last``, has the pair's first shared windows. If the vectors come from two
+    A pair that meets in several lists is counted in the one whose key of ``collisions``
+    windows, which ends with window ``last``, has the pair's first shared ones. If the vectors come from two
     ``parts`` of a list, only pairs across them count here."""
     linked = units @ units.T >= least
     np.fill_diagonal(linked, False)
@@ -98,7 +117,7 @@ def compare(units: np.ndarray, windows: np.ndarray, copies: np.ndarray, parts: n
     held = np.zeros((len(alike), len(known)), dtype=np.float32)
     held[np.arange(len(alike))[:, None], place.reshape(alike.shape)] = 1
     held[:, known < 0] = 0
-    counts_here = linked & ((held @ held.T)[of][:, of] == COLLISIONS)
+    counts_here = linked & ((held @ held.T)[of][:, of] == collisions)
     if parts.min() != parts.max():
         counts_here &= parts[:, None] != parts
     return counts_here @ copies, spanning_links(linked)
@@ -110,20 +129,22 @@ def vector_links(distinct: DataFrame, least: float) -> DataFrame:
     Returns rows of two kinds: ``src`` with ``found``, vectors linked to it that one task
     counted, and ``src`` with ``dst``, links that join all that are joined."""
     # About MEASURED vectors, or all if there are no more.
-    chosen = F.pmod(F.xxhash64("embedding"), F.lit(max(distinct.count(), 1))) < MEASURED
+    total = distinct.count()
+    chosen = F.pmod(F.xxhash64("embedding"), F.lit(max(total, 1))) < MEASURED
     samples = distinct.where(chosen).select(F.col("embedding").cast("array<double>")
                                             .alias("embedding")).toPandas()["embedding"]
-    needed = {size: windows_needed(np.stack(found.to_numpy()), least)
-              for size, found in samples.groupby(samples.map(len))}
-    default = max(needed.values(), default=COLLISIONS)
+    rules = {size: meeting_rule(np.stack(found.to_numpy()), total, least)
+             for size, found in samples.groupby(samples.map(len))}
+    default = max(rules.values(), default=(COLLISIONS, COLLISIONS))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for size, found in batch.groupby(batch["embedding"].map(len)):
                 units = unit_rows(np.stack(found["embedding"].to_numpy()).astype(float))
-                windows = far_windows(units, needed.get(size, default))
+                collisions, kept = rules.get(size, default)
+                windows = far_windows(units, kept)
                 keys = np.stack([sum(windows[:, w].astype(np.int64) << 16 * k for k, w in enumerate(c))
-                                 for c in combinations(range(windows.shape[1]), COLLISIONS)], axis=1)
+                                 for c in combinations(range(kept), collisions)], axis=1)
                 yield pd.DataFrame({"node": found["node"].to_numpy(), "size": size,
                                     "windows": list(windows), "keys": list(keys)})
 
@@ -165,10 +186,11 @@ def vector_links(distinct: DataFrame, least: float) -> DataFrame:
         links, counts = set(), np.zeros(len(shard), dtype=np.int64)
         for found in np.split(order, turns):
             if len(found) > 1:
-                rows, (size, key) = of[found], listed[:2, found[0]]
+                rows, (size, key) = of[found], listed[:2, found[0]].tolist()
+                collisions, _ = rules.get(size, default)
                 counted, joined = compare(
                     units[size][within[rows]], np.stack(windows[rows]), copies[rows], part[found],
-                    int(key) >> 16 * (COLLISIONS - 1), least)
+                    key >> 16 * (collisions - 1), collisions, least)
                 counts[rows] += counted
                 links.update((int(nodes[rows[i]]), int(nodes[rows[j]])) for i, j in joined)
         rows = [(i, j, None) for i, j in links] + [

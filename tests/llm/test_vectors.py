@@ -96,4 +96,9 @@ def test_near_vectors_like_brute_force(spark, monkeypatch):
         assert sum(r.kept for r in rows if r.vec_id) == len({r.component_id for r in rows if r.vec_id})
         results.append(sorted(map(str, rows)))
     assert results[0] == results[1]
+    # As among very many vectors, where a pair must collide more often before it meets.
+    monkeypatch.setattr(vector_dedup, "CHANCE_MEETINGS", 0)
+    assert vector_dedup.meeting_rule(vectors, len(vectors), 0.9)[0] > vector_dedup.COLLISIONS
+    got = {r.vec_id: r for r in vector_dedup.near_vectors(docs).collect()}
+    assert compared(got, vectors, ids, 0.9) >= 0.95
     assert vector_dedup.near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
