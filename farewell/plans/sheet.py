@@ -4,8 +4,9 @@ entries, and the current (upserted) reactions at any time."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from farewell.functions import decode_flag, flag_score
 from farewell.functions.time import as_utc, parse_instant, utc_date, utc_midnight
@@ -27,6 +28,12 @@ DEFAULT_FROM = "2012-01-01 00:00:00"
 DEFAULT_TO = "2016-01-01 00:00:00"
 DEFAULT_LATE_DAYS = 365
 
+# Consecutive seasons that are stored, and rewritten, together; the number of parts is
+# bounded whatever season numbers the sheet holds.
+SEASONS_PER_PART = 5
+MOST_PARTS = 32
+PARTS = "name string, part int, run_id string, rows long"
+
 
 def _sheet(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "reaction_sheet")
@@ -137,22 +144,45 @@ def _lookup(spark: SparkSession, base_dir: str) -> DataFrame:
                         read_table(spark, base_dir, "castaway_details"))
 
 
+def _stored_parts(spark: SparkSession, store: str, parts: list[Row], schema: StructType) -> DataFrame:
+    """The rows of the listed parts; ``schema`` also holds if there are none."""
+    paths = [f"{store.rstrip('/')}/{r.name}/{r.run_id}/part={r.part}" for r in parts]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def merge_entries(batch: DataFrame, lookup: DataFrame, store: str) -> DataFrame:
     """Merges new sheet entries into the reactions stored under ``store`` by key, and
     returns the reactions as stored.
 
-    The current entries and their reactions are written to a folder of the run, which
-    becomes the current one through its marker only when complete. A batch can
-    therefore be merged again after a stop; entries that were merged before change nothing."""
+    Entries and reactions are kept in parts by range of seasons. A merge reads and writes
+    only the parts that the batch has entries for, and ends with a list of the current
+    parts, each with the run that wrote it. The list becomes the current one through its
+    marker only when complete. A batch can therefore be merged again after a stop; entries
+    that were merged before change nothing. Reactions of other parts stay as they were
+    scored, also if ``lookup`` has changed since."""
     spark, last, run = batch.sparkSession, current_run(batch.sparkSession, store), new_run_id()
-    if last is not None:
-        batch = spark.read.parquet(output_dir(store, last, "entries")).unionByName(batch)
-    entries, reactions = (output_dir(store, run, name) for name in ("entries", "reactions"))
-    current_entries(batch).write.parquet(entries)
-    score_reactions(spark.read.parquet(entries), lookup).write.parquet(reactions)
-    stored = spark.read.parquet(reactions)
-    mark_published(spark, store, run, {"reactions": stored.count()})
-    return stored
+    known = [] if last is None else spark.read.schema(PARTS).json(output_dir(store, last, "parts")).collect()
+    season_part = F.pmod(F.floor(F.col("season").cast("long") / SEASONS_PER_PART), F.lit(MOST_PARTS)).cast("int")
+    touched = {r.part for r in batch.where("season IS NOT NULL AND vote IS NOT NULL")
+               .select(season_part.alias("part")).distinct().collect()}
+
+    def write(df: DataFrame, name: str) -> list[Row]:
+        """Stores new parts and returns their entries in the list."""
+        path = f"{store.rstrip('/')}/{name}/{run}"
+        df.withColumn("part", season_part).hint("rebalance", "part").write.partitionBy("part").parquet(path)
+        stored = spark.read.schema(StructType([*df.schema.fields, StructField("part", IntegerType())])).parquet(path)
+        return stored.groupBy("part").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("name"), "part", F.lit(run).alias("run_id"), "rows").collect()
+
+    before = [r for r in known if r.name == "entries" and r.part in touched]
+    merged = current_entries(_stored_parts(spark, store, before, batch.schema).unionByName(batch))
+    entries = write(merged, "entries")
+    reactions = score_reactions(_stored_parts(spark, store, entries, merged.schema), lookup)
+    parts = [r for r in known if r.part not in touched] + entries + write(reactions, "reactions")
+    spark.createDataFrame(parts, PARTS).coalesce(1).write.json(output_dir(store, run, "parts"))
+    current = [r for r in parts if r.name == "reactions"]
+    mark_published(spark, store, run, {"reactions": sum(r.rows for r in current)})
+    return _stored_parts(spark, store, current, reactions.schema)
 
 
 def reactions_upsert(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:

@@ -124,6 +124,22 @@ def test_upsert_in_batches_equals_one_pass(spark, request, which):
     assert rows_of(current) == rows_of(sheet_plans.reactions_upsert(spark, base))
 
 
+def test_upsert_rewrites_only_the_seasons_it_touches(spark, small):
+    sheet = spark.read.parquet(f"{small}/reaction_sheet.parquet")
+    lookup = lookup_plans.build_lookup(spark.read.parquet(f"{small}/vote_history.parquet"),
+                                       spark.read.parquet(f"{small}/castaway_details.parquet"))
+    store = new_location(spark, "reactions")
+    first = sheet_plans.merge_entries(sheet, lookup, store)
+    files = set(first.inputFiles())
+    want = rows_of(first)
+    again = sheet_plans.merge_entries(sheet.where("season = 12"), lookup, store)
+    replaced = files - set(again.inputFiles())
+    assert {f.split("part=")[1].split("/")[0] for f in replaced} == {str(12 // sheet_plans.SEASONS_PER_PART)}
+    assert len(replaced) < len(files) and rows_of(again) == want
+    # A batch without a usable key changes nothing.
+    assert rows_of(sheet_plans.merge_entries(sheet.where("season IS NULL"), lookup, store)) == want
+
+
 def test_watermark_drops_entries_that_arrive_too_late(spark, small, sheet_parts):
     from farewell.streaming import read_windowed_scores, start_windowed_scores_stream
     newest, oldest = sheet_parts[-1], sheet_parts[0]
