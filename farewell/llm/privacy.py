@@ -208,14 +208,11 @@ def term_hits(found: DataFrame, min_docs: int = MIN_DOCS, min_share: float = MIN
         .groupBy("value", "value_docs", "term") \
         .agg(F.sum("n").alias("both"), F.count(F.lit(1)).alias("origins")) \
         .where(F.col("origins") >= min_docs).checkpoint()
-    n_pairs = pairs.count()
-    if not n_pairs:
+    if pairs.isEmpty():
         return None
-    # Common words are candidates too: they are counted, and only disclosing terms are
-    # stored with their documents.
+    # All terms are counted within each task first, so that only counts are moved.
     held_terms = found.select("doc_id", F.explode(terms).alias("term"))
-    term_docs = held_terms.join(sendable(pairs.select("term").distinct(), n_pairs), "term", "left_semi") \
-        .groupBy("term").agg(F.count(F.lit(1)).alias("term_docs"))
+    term_docs = held_terms.groupBy("term").agg(F.count(F.lit(1)).alias("term_docs"))
     share = F.col("both") / F.col("term_docs")
     disclosing = pairs.join(term_docs, "term") \
         .where((share >= min_share)

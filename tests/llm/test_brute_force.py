@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from farewell.llm import decontamination, privacy, quality_rules, simhash
+from farewell.llm import decontamination, packing, privacy, quality_rules, simhash
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string"
@@ -91,3 +91,23 @@ def test_tiles_like_exhaustive_search():
         seeds = [(i, j) for i in range(len(doc) - 2) for j in range(len(item) - 2) if doc[i:i + 3] == item[j:j + 3]]
         found = decontamination.tiles(np.array(doc), np.array(item), seeds, 3)
         assert sum(n for *_, n in found) == want
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_bins_like_best_fit_piece_by_piece(seed):
+    rng = random.Random(seed)
+    lengths = sorted((rng.choice([rng.randint(1, 64), 5, 16, 33]) for _ in range(rng.randint(0, 300))), reverse=True)
+    want: list[int] = []
+    for length in lengths:
+        fullest = max((b for b in range(len(want)) if want[b] + length <= 64), key=want.__getitem__, default=None)
+        if fullest is None:
+            want.append(length)
+        else:
+            want[fullest] += length
+    plan = packing.plan_bins({n: lengths.count(n) for n in lengths}, (64,))
+    used: dict[int, int] = {}
+    for piece, length in enumerate(lengths):
+        run = packing.Run(*plan.runs[np.searchsorted(plan.runs[:, 0], piece, side="right") - 1].tolist())
+        bin_id = run.first_bin + (piece - run.first_piece) // run.per_bin
+        used[bin_id] = used.get(bin_id, 0) + length
+    assert sorted(used.values()) == sorted(want)
