@@ -3,13 +3,13 @@ groups, and orders in which several voters pick the same targets."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farewell.plans.players import first_votes
 from farewell.plans.reactions import scored_reactions
 from farewell.plans.sql import REACTIONS_CTE
-from farewell.runtime import read_table, shared_dir
+from farewell.runtime import read_table
 
 GROUPS = ["season", "gender", "personality_type"]
 MIN_VOTERS = 4
@@ -31,20 +31,31 @@ def frequent_orders(votes: DataFrame, min_voters: int = MIN_VOTERS, most: int =
     to ``most`` targets, others in between or not.
 
     ``votes`` has ``version_season``, ``castaway_id``, ``vote_id`` and ``first``, the place of
-    the first such vote. An order can only be frequent if it is without its last target, so
-    only frequent ones are made longer, each by its voters' later targets."""
-    shared_dir(votes.sparkSession)
-    voter, order = ["version_season", "castaway_id"], ["version_season", "targets"]
-    later = votes.select(*voter, F.col("vote_id").alias("next"), F.col("first").alias("at"))
-    held = votes.select(*voter, F.array("vote_id").alias("targets"), "first")
+    the first such vote. Each vote is sent once, with its voter's later ones, to where orders
+    that start with its target are counted. An order can only be frequent if it is without
+    its last target, so only frequent ones are made longer, there and without being stored."""
+    order = ["version_season", "start", "targets"]
+    by_voter = votes.where("version_season IS NOT NULL AND castaway_id IS NOT NULL") \
+        .groupBy("version_season", "castaway_id").agg(F.collect_list(F.struct("first", "vote_id")).alias("cast"))
+    held = _followed(by_voter.select("version_season", F.explode("cast").alias("next"), F.col("cast").alias("later")),
+                     F.col("next.vote_id").alias("start"), F.array("next.vote_id").alias("targets")) \
+        .where(F.size("later") > 0).repartition("version_season", "start")
     found = None
     for _ in range(most - 1):
-        longer = held.join(later, voter).where("at > first").select(
-            *voter, F.array_append("targets", F.col("next")).alias("targets"), F.col("at").alias("first")).checkpoint()
+        longer = _followed(held.select(*order, F.explode("later").alias("next"), "later"), "start",
+                           F.array_append("targets", F.col("next.vote_id")).alias("targets"))
         frequent = longer.groupBy(*order).agg(F.count(F.lit(1)).alias("voters")).where(F.col("voters") >= min_voters)
-        held = longer.join(frequent.select(*order), order, "left_semi")
+        # A window, since a join on whole orders would send them all again.
+        held = longer.withColumn("voters", F.count(F.lit(1)).over(Window.partitionBy(*order))) \
+            .where((F.col("voters") >= min_voters) & (F.size("later") > 0))
         found = frequent if found is None else found.unionByName(frequent)
-    return found
+    return found.drop("start")
+
+
+def _followed(picked: DataFrame, *columns: F.Column | str) -> DataFrame:
+    """``columns`` of votes ``next``, and which of their voters' ``later`` votes came after them."""
+    return picked.select("version_season", *columns, F.filter(
+        "later", lambda vote: vote["first"] > F.col("next.first")).alias("later"))
 
 
 def vote_patterns(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -153,3 +153,15 @@ def test_quotes_are_found_across_lines(spark):
     assert {r.sheet_row: r.caption_line for r in found.collect()} == {
         1: 1, 2: None, 3: None, 6: None, 7: 4, 8: 1}
     assert found.where("confirmed").count() == 3
+
+
+def test_orders_are_counted_where_they_start(spark):
+    votes = spark.createDataFrame([("S", f"p{p}", t, i) for p in range(4) for i, t in enumerate("abcd")],
+                                  "version_season string, castaway_id string, vote_id string, first long")
+    found = patterns.frequent_orders(votes)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    sent = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert sent and not any("targets" in line.split("hashpartitioning(")[1].split(")")[0] for line in sent)
+    assert rows_of(found) == rows_of(spark.createDataFrame(
+        [("S", list(t), 4) for t in ("ab", "ac", "ad", "bc", "bd", "cd", "abc", "abd", "acd", "bcd", "abcd")],
+        "version_season string, targets array<string>, voters long"))
