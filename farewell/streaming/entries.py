@@ -3,102 +3,52 @@ event-time windows with a lateness bound."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from farewell.functions import decode_flag, flag_score
 from farewell.functions.time import utc_date
 from farewell.plans import schemas
 from farewell.plans.reactions import SCORED_FLAGS
-from farewell.runtime import ship_package
 from farewell.streaming.common import file_stream, read_epochs, write_epoch
 
-_DAY_DELTAS = "entry_day date, d_entries long, d_keys long, d_corrections long"
-_KEY_STATE = "first_us long, first_row long, first_day date, days array<date>"
-
-
-def _day_deltas(key: tuple, batches: Iterator[pd.DataFrame],
-                state: GroupState) -> Iterator[pd.DataFrame]:
-    """For one sheet key: per day, new entries, whether the key is new on that
-    day, and corrections. Every entry but the key's earliest (by entered_at,
-    then sheet_row) is a correction; when an earlier entry arrives late, the
-    previous earliest becomes a correction on its own day."""
-    frames = list(batches)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    if rows.empty:
-        return
-    us, order = rows["entered_us"].to_numpy(), rows["sheet_row"].to_numpy()
-    i = int(np.lexsort((order, us))[0])
-    head = (int(us[i]), int(order[i]), rows["entry_day"].iat[i])
-    entries = rows["entry_day"].value_counts()
-    corrections = entries.copy()
-    if state.exists:
-        first_us, first_row, first_day, seen = state.get
-        seen = list(seen)
-        if head[:2] < (first_us, first_row):
-            corrections[head[2]] -= 1
-            corrections.loc[first_day] = corrections.get(first_day, 0) + 1
-            first = head
-        else:
-            first = (first_us, first_row, first_day)
-    else:
-        seen = []
-        corrections[head[2]] -= 1
-        first = head
-    new_days = [d for d in entries.index if d not in seen]
-    state.update((first[0], first[1], first[2], seen + new_days))
-    days = corrections.index.union(entries.index)
-    yield pd.DataFrame({
-        "entry_day": list(days),
-        "d_entries": [int(entries.get(d, 0)) for d in days],
-        "d_keys": [int(d in new_days) for d in days],
-        "d_corrections": [int(corrections.get(d, 0)) for d in days]})
+_KEY_DAYS = "season long, vote long, entry_day date, entries long"
 
 
 def start_daily_entries_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                                files_per_batch: int | None = None,
                                available_now: bool = True) -> StreamingQuery:
-    """Streams sheet files into per-day changes of entries, distinct keys and
-    corrections. Keyed rows go through per-key state; rows with a null key
-    count as entries only. Late rows are never dropped."""
-    ship_package(spark)
-    sheet = file_stream(spark, source, schemas.struct(schemas.REACTION_SHEET), files_per_batch) \
-        .withColumn("entry_day", utc_date("entered_at"))
-    has_key = F.col("season").isNotNull() & F.col("vote").isNotNull()
-    keyed = sheet.where(has_key).select(
-        "season", "vote", "sheet_row", "entry_day",
-        F.unix_micros("entered_at").alias("entered_us")) \
-        .groupBy("season", "vote").applyInPandasWithState(
-            _day_deltas, _DAY_DELTAS, _KEY_STATE, "append", GroupStateTimeout.NoTimeout)
-    unkeyed = sheet.where(~has_key).select(
-        "entry_day", F.lit(1).cast("long").alias("d_entries"), F.lit(0).cast("long").alias("d_keys"),
-        F.lit(0).cast("long").alias("d_corrections"))
-    deltas = keyed.unionByName(unkeyed)
+    """Streams sheet files into the number of entries of each sheet key and UTC day. Each
+    batch writes the numbers that it changed; :func:`read_daily_entries` adds them up by
+    day. Late rows are never dropped."""
+    sheet = file_stream(spark, source, schemas.struct(schemas.REACTION_SHEET), files_per_batch)
+    counts = sheet.groupBy("season", "vote", utc_date("entered_at").alias("entry_day")) \
+        .agg(F.count(F.lit(1)).alias("entries"))
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(batch.groupBy("entry_day").agg(
-            *[F.sum(c).cast("long").alias(c) for c in ("d_entries", "d_keys", "d_corrections")]),
-            table, epoch_id)
+        write_epoch(batch, table, epoch_id)
 
-    writer = deltas.writeStream.outputMode("append").foreachBatch(write) \
+    writer = counts.writeStream.outputMode("update").foreachBatch(write) \
         .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_daily_entries(spark: SparkSession, table: str) -> DataFrame:
-    """Per UTC day: entries, distinct keys entered and corrections."""
-    changes = read_epochs(spark, table, schemas.struct(_DAY_DELTAS))
-    return changes.groupBy("entry_day").agg(
-        F.sum("d_entries").cast("long").alias("entries"),
-        F.sum("d_keys").cast("long").alias("distinct_keys"),
-        F.sum("d_corrections").cast("long").alias("corrections"))
+    """Per UTC day: entries, distinct keys entered and corrections. Every entry of a key but
+    its earliest, which is on its first day, is a correction; rows with a null key count as
+    entries only."""
+    key = ["season", "vote"]
+    # Numbers of entries only grow, so the largest is the newest.
+    days = read_epochs(spark, table, schemas.struct(_KEY_DAYS)).groupBy(*key, "entry_day") \
+        .agg(F.max("entries").alias("entries"))
+    has_key = F.col("season").isNotNull() & F.col("vote").isNotNull()
+    first = F.col("entry_day") == F.min("entry_day").over(Window.partitionBy(*key))
+    return days.select("entry_day", "entries", has_key.cast("long").alias("keys"),
+                       F.when(has_key, F.col("entries") - first.cast("long")).otherwise(0).alias("corrections")) \
+        .groupBy("entry_day").agg(F.sum("entries").alias("entries"), F.sum("keys").alias("distinct_keys"),
+                                  F.sum("corrections").alias("corrections"))
 
 
 def start_windowed_scores_stream(spark: SparkSession, source: str, table: str, checkpoint: str,

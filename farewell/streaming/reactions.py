@@ -71,27 +71,31 @@ def read_current_reactions(spark: SparkSession, table: str) -> DataFrame:
 
 
 _DELTA_SCHEMA = "season long, d_sum long, d_count long"
-_STATE_SCHEMA = "entered_us long, sheet_row long, score long, matches long"
+# Sheet keys share this many states: a call for each key would take far longer than its work.
+KEY_GROUPS = 1 << 12
+# The current entry of each key of a group, as 64-bit integers in the order of _ENTRY.
+_STATE_SCHEMA = "entries binary"
+_ENTRY = [*KEY, "entered_us", "sheet_row", "ack_score", "matches"]
 
 
-def _season_deltas(key: tuple, batches: Iterator[pd.DataFrame],
+def _season_deltas(group: tuple, batches: Iterator[pd.DataFrame],
                    state: GroupState) -> Iterator[pd.DataFrame]:
-    """For one sheet key: if a newer entry arrived, the change it makes to its
-    season's score sum and row count (the old entry's share is taken back)."""
-    best = None
-    for pdf in batches:
-        us, rows = pdf["entered_us"].to_numpy(), pdf["sheet_row"].to_numpy()
-        i = int(np.lexsort((rows, us))[-1])
-        cand = (int(us[i]), int(rows[i]), int(pdf["ack_score"].iat[i]), int(pdf["matches"].iat[i]))
-        if best is None or cand[:2] > best[:2]:
-            best = cand
-    old = state.get if state.exists else None
-    if best is None or (old is not None and tuple(old[:2]) >= best[:2]):
-        return
-    d_sum = best[3] * best[2] - (old[3] * old[2] if old else 0)
-    d_count = best[3] - (old[3] if old else 0)
-    state.update(best)
-    yield pd.DataFrame({"season": [int(key[0])], "d_sum": [d_sum], "d_count": [d_count]})
+    """For a group of sheet keys: the changes that newer entries make to their
+    seasons' score sums and row counts (the old entries' shares are taken back)."""
+    old = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, len(_ENTRY))
+    rows = np.concatenate([*[pdf[_ENTRY].to_numpy(np.int64) for pdf in batches], old])
+    # An entry that is already held stays when it is delivered again, so it sorts last.
+    held = np.arange(len(rows)) >= len(rows) - len(old)
+    season, vote, entered, sheet_row = rows.T[:4]
+    rows = rows[np.lexsort((held, sheet_row, entered, vote, season))]
+    current = rows[np.append((rows[1:, :2] != rows[:-1, :2]).any(axis=1), True)[:len(rows)]]
+    state.update((current.tobytes(),))
+    seasons, place = np.unique(np.concatenate([current[:, 0], old[:, 0]]), return_inverse=True)
+    score, matches = np.concatenate([current[:, 4:], old[:, 4:] * [1, -1]]).T
+    changes = np.zeros((2, len(seasons)), np.int64)
+    np.add.at(changes[0], place, score * matches)
+    np.add.at(changes[1], place, matches)
+    yield pd.DataFrame({"season": seasons, "d_sum": changes[0], "d_count": changes[1]})[changes.any(axis=0)]
 
 
 def start_season_scores_stream(spark: SparkSession, source: str, lookup: DataFrame, table: str,
@@ -101,7 +105,7 @@ def start_season_scores_stream(spark: SparkSession, source: str, lookup: DataFra
 
     Each entry is matched to the number of lookup rows of its key (a fixed,
     pre-aggregated table, so the stream-static join never multiplies rows);
-    per-key state remembers the current entry's contribution, and a newer
+    state remembers each key's current entry and its contribution, and a newer
     entry emits the difference. Each batch's changes are one epoch of
     ``table``; :func:`read_season_scores` adds them up."""
     ship_package(spark)
@@ -112,8 +116,10 @@ def start_season_scores_stream(spark: SparkSession, source: str, lookup: DataFra
         "season", "vote", "sheet_row", F.unix_micros("entered_at").alias("entered_us"),
         flag_score([decode_flag(c) for c in SCORED_FLAGS]).alias("ack_score"))
     joined = scored.join(matches, (F.col("season").cast("double") == F.col("_s"))
-                         & (F.col("vote") == F.col("_v")), "inner").drop("_s", "_v")
-    deltas = joined.groupBy(*KEY).applyInPandasWithState(
+                         & (F.col("vote") == F.col("_v")), "inner") \
+        .drop("_s", "_v").fillna(-1 << 63, ["entered_us", "sheet_row"]) \
+        .withColumn("group", F.pmod(F.hash(*KEY), F.lit(KEY_GROUPS)))
+    deltas = joined.groupBy("group").applyInPandasWithState(
         _season_deltas, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, epoch_id: int) -> None:

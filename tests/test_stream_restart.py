@@ -157,3 +157,20 @@ def test_watermark_drops_entries_that_arrive_too_late(spark, small, sheet_parts)
     assert got.where(F.col("window_end") <= F.lit(old_end)).count() == 0
     in_time = newest.count() + sheet_parts[-2].count()
     assert (got.agg(F.sum("entries")).first()[0] or 0) <= in_time
+
+
+def test_season_scores_keys_share_states(spark, fixed_lookup, sheet_parts, monkeypatch):
+    monkeypatch.setattr("farewell.streaming.reactions.KEY_GROUPS", 3)
+    source, table, checkpoint = (new_location(spark, name) for name in ("src", "season-scores", "ckpt"))
+    _deliver(sheet_parts[:1], source)
+    query = start_season_scores_stream(spark, source, fixed_lookup, table, checkpoint)
+    run_to_end(query)
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) == 3
+
+
+def test_daily_entries_are_counted_without_a_call_for_each_key(spark, sheet_parts):
+    source, table, checkpoint = (new_location(spark, name) for name in ("src", "daily-entries", "ckpt"))
+    _deliver(sheet_parts[:1], source)
+    query = start_daily_entries_stream(spark, source, table, checkpoint)
+    run_to_end(query)
+    assert {p["stateOperators"][0]["operatorName"] for p in query.recentProgress} == {"stateStoreSave"}
