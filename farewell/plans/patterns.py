@@ -31,31 +31,42 @@ def frequent_orders(votes: DataFrame, min_voters: int = MIN_VOTERS, most: int =
     to ``most`` targets, others in between or not.
 
     ``votes`` has ``version_season``, ``castaway_id``, ``vote_id`` and ``first``, the place of
-    the first such vote. Each vote is sent once, with its voter's later ones, to where orders
-    that start with its target are counted. An order can only be frequent if it is without
-    its last target, so only frequent ones are made longer, there and without being stored."""
-    order = ["version_season", "start", "targets"]
-    by_voter = votes.where("version_season IS NOT NULL AND castaway_id IS NOT NULL") \
+    the first such vote. Each vote is sent once to where orders that start with its target are
+    counted, as the list of its voter's later ones. A row there holds the lists of those who
+    voted for one person in one season. An order can only be frequent if it is without its
+    last target, so only frequent ones are made longer, row by row and without being sorted
+    or sent again."""
+    by_voter = votes.where("version_season IS NOT NULL AND castaway_id IS NOT NULL AND vote_id IS NOT NULL") \
         .groupBy("version_season", "castaway_id").agg(F.collect_list(F.struct("first", "vote_id")).alias("cast"))
-    held = _followed(by_voter.select("version_season", F.explode("cast").alias("next"), F.col("cast").alias("later")),
-                     F.col("next.vote_id").alias("start"), F.array("next.vote_id").alias("targets")) \
-        .where(F.size("later") > 0).repartition("version_season", "start")
-    found = None
+    orders = by_voter.select("version_season", "cast", F.explode("cast").alias("picked")) \
+        .select("version_season", F.col("picked.vote_id").alias("start"),
+                F.filter("cast", lambda vote: vote["first"] > F.col("picked.first")).alias("later")) \
+        .where(F.size("later") > 0).repartition("version_season", "start") \
+        .groupBy("version_season", "start").agg(F.collect_list("later").alias("later")) \
+        .select("version_season", F.array("start").alias("targets"), F.lit(0).cast("long").alias("voters"), "later")
     for _ in range(most - 1):
-        longer = _followed(held.select(*order, F.explode("later").alias("next"), "later"), "start",
-                           F.array_append("targets", F.col("next.vote_id")).alias("targets"))
-        frequent = longer.groupBy(*order).agg(F.count(F.lit(1)).alias("voters")).where(F.col("voters") >= min_voters)
-        # A window, since a join on whole orders would send them all again.
-        held = longer.withColumn("voters", F.count(F.lit(1)).over(Window.partitionBy(*order))) \
-            .where((F.col("voters") >= min_voters) & (F.size("later") > 0))
-        found = frequent if found is None else found.unionByName(frequent)
-    return found.drop("start")
-
-
-def _followed(picked: DataFrame, *columns: F.Column | str) -> DataFrame:
-    """``columns`` of votes ``next``, and which of their voters' ``later`` votes came after them."""
-    return picked.select("version_season", *columns, F.filter(
-        "later", lambda vote: vote["first"] > F.col("next.first")).alias("later"))
+        # Nobody has a target twice, so a target occurs once for each voter.
+        seen = orders.withColumn("seen", F.transform(F.flatten("later"), lambda vote: vote["vote_id"]))
+        shared = F.filter(F.array_distinct("seen"), lambda target: _count("seen", target) >= min_voters)
+        # Without a next target the order ends, and stays as it is from then on.
+        ends = F.col("next").isNull()
+        orders = seen.withColumn("next", F.explode(F.array_append(shared, F.lit(None)))).select(
+            "version_season",
+            F.when(ends, F.col("targets")).otherwise(F.array_append("targets", F.col("next"))).alias("targets"),
+            F.when(ends, F.col("voters")).otherwise(_count("seen", F.col("next"))).cast("long").alias("voters"),
+            F.when(~ends, F.filter(F.transform("later", _after_next), lambda votes: F.size(votes) > 0))
+            .otherwise(F.slice("later", 1, 0)).alias("later"))
+    return orders.where(F.size("targets") > 1).select("version_season", "targets", "voters")
+
+
+def _count(values: str, value: F.Column) -> F.Column:
+    return F.size(F.filter(values, lambda other: other == value))
+
+
+def _after_next(votes: F.Column) -> F.Column:
+    """Those of a voter's ``votes`` that came after the one for ``next``; none without it."""
+    return F.filter(votes, lambda vote: F.exists(
+        votes, lambda other: (other["vote_id"] == F.col("next")) & (other["first"] < vote["first"])))
 
 
 def vote_patterns(spark: SparkSession, base_dir: str) -> DataFrame:

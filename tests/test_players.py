@@ -165,3 +165,15 @@ def test_orders_are_counted_where_they_start(spark):
     assert rows_of(found) == rows_of(spark.createDataFrame(
         [("S", list(t), 4) for t in ("ab", "ac", "ad", "bc", "bd", "cd", "abc", "abd", "acd", "bcd", "abcd")],
         "version_season string, targets array<string>, voters long"))
+
+
+def test_longer_orders_need_no_sorted_copies(spark):
+    votes = spark.createDataFrame(
+        [("S", f"p{p}", t, i) for p in range(4) for i, t in enumerate("abc" if p else "acb")]
+        + [("S", "p5", "a", 1), ("S", "p5", "b", 1)],
+        "version_season string, castaway_id string, vote_id string, first long")
+    found = patterns.frequent_orders(votes)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # One exchange for voters and one for where orders start, whatever their length.
+    assert "Window" not in plan and plan.count("Exchange hashpartitioning") == 2
+    assert {(tuple(r.targets), r.voters) for r in found.collect()} == {(("a", "b"), 4), (("a", "c"), 4)}
