@@ -177,3 +177,17 @@ def test_longer_orders_need_no_sorted_copies(spark):
     # One exchange for voters and one for where orders start, whatever their length.
     assert "Window" not in plan and plan.count("Exchange hashpartitioning") == 2
     assert {(tuple(r.targets), r.voters) for r in found.collect()} == {(("a", "b"), 4), (("a", "c"), 4)}
+
+
+def test_settled_seasons_leave_the_rounds_with_their_influence(spark):
+    # Influence takes twelve rounds along the long season and one in the short one.
+    chain = [("long", f"p{i + 1:02}", f"p{i:02}", 1) for i in range(12)] + [("short", "b", "a", 1)]
+    follows = spark.createDataFrame(chain, "version_season string, follower string, castaway_id string, targets long")
+    people = follows.selectExpr("version_season", "explode(array(follower, castaway_id)) AS castaway_id").distinct()
+    found = players.influence(people, follows)
+    assert "Union" in found._jdf.queryExecution().optimizedPlan().toString()
+    rows = {(r.version_season, r.castaway_id): r.influence for r in found.collect()}
+    assert len(rows) == 15
+    assert rows["short", "a"] == pytest.approx(1.85 / 2.85) and rows["short", "b"] == pytest.approx(1 / 2.85)
+    totals = [sum(0.85 ** j for j in range(13 - i)) for i in range(13)]
+    assert [rows["long", f"p{i:02}"] for i in range(13)] == pytest.approx([t / sum(totals) for t in totals], rel=1e-3)
