@@ -72,7 +72,7 @@ def read_current_reactions(spark: SparkSession, table: str) -> DataFrame:
 
 _DELTA_SCHEMA = "season long, d_sum long, d_count long"
 # Sheet keys share this many states: a call for each key would take far longer than its work.
-KEY_GROUPS = 1 << 12
+KEY_GROUPS = 1 << 9
 # The current entry of each key of a group, as 64-bit integers in the order of _ENTRY.
 _STATE_SCHEMA = "entries binary"
 _ENTRY = [*KEY, "entered_us", "sheet_row", "ack_score", "matches"]
