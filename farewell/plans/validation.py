@@ -24,6 +24,9 @@ FLAG_TOKENS = ["TRUE", "FALSE", ""]
 # Season and episode numbers as the vote log writes them: digits, maybe '.0'.
 NUMBER_TEXT = r"^[0-9]+(\.0)?\z"
 
+# Neighbouring vote-log lines that are checked together for repeated content.
+BLOCK_LINES = 512
+
 # Calendar dates as biographies write them.
 DATE_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
 
@@ -83,21 +86,29 @@ def sheet_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_history(history: DataFrame, franchises: DataFrame) -> DataFrame:
     content = [c for c in history.columns if c != "line_no"]
+    # Lines are compared by a digest of their content, which is far shorter to exchange.
+    digest = F.unhex(F.md5(F.to_json(F.struct(*content)))).alias("_content")
+    lines = history.select("line_no", digest)
     # The earliest line of each content that occurs again; later lines repeat it.
-    firsts = history.groupBy(*content).agg(
+    firsts = lines.groupBy("_content").agg(
         F.min("line_no").alias("_first"), F.max("line_no").alias("_last")) \
         .where(F.col("_first") < F.col("_last"))
+    # Whole lines are exchanged in blocks, as neighbours are alike and so stay well compressed.
+    block = F.floor(F.col("line_no") / F.lit(BLOCK_LINES)).alias("_block")
+    repeats = lines.join(firsts, "_content").where(F.col("line_no") > F.col("_first")) \
+        .groupBy(block).agg(F.collect_set(F.struct("line_no", "_content")).alias("_repeats"))
     codes = franchises.select(F.col("version").alias("_code")).distinct()
-    flagged = history.join(firsts, [history[c].eqNullSafe(firsts[c]) for c in content], "left") \
-        .select(history["*"], firsts["_first"]) \
+    flagged = history.select("*", block).join(repeats, "_block", "left") \
         .join(codes, F.col("version") == F.col("_code"), "left")
+    repeated = F.array_contains(F.col("_repeats.line_no"), F.col("line_no")) \
+        & F.array_contains("_repeats", F.struct("line_no", digest))
     bad_number = (~F.coalesce(F.col("season").rlike(NUMBER_TEXT), F.lit(False))
                   | ~F.coalesce(F.col("episode").rlike(NUMBER_TEXT), F.lit(False)))
     return _checked(flagged, history.columns, {
         "bad_version": F.col("_code").isNull(),
         "bad_number": bad_number,
         "missing_voted_out": F.col("voted_out_id").isNull(),
-        "repeated_line": F.coalesce(F.col("line_no") > F.col("_first"), F.lit(False)),
+        "repeated_line": F.coalesce(repeated, F.lit(False)),
     })
 
 

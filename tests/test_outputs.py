@@ -105,6 +105,14 @@ def test_history_reasons_by_hand(spark):
         1: set(), 2: {"repeated_line"}, 3: {"bad_version", "missing_voted_out"}, 4: {"bad_number"}}
 
 
+def test_repeated_lines_are_found_without_exchanging_their_content(spark, small):
+    from farewell.plans import validation
+    log, codes = (spark.read.parquet(f"{small}/{name}.parquet") for name in ("vote_history", "franchises"))
+    plan = validation.check_history(log, codes)._jdf.queryExecution().executedPlan().toString()
+    keys = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert keys and not [line for line in keys if "season_name" in line]
+
+
 def test_second_publication_replaces_the_first(spark, small):
     base = new_location(spark, "replace")
     schema = schemas.struct(schemas.LOOKUP)
