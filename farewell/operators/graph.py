@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from farewell.runtime import shared_dir, ship_package
 
-from farewell.runtime import shared_dir
+# Nodes that a task groups at once.
+GROUPED_NODES = 1_000_000
 
 
 def connected_components(nodes: DataFrame | None, edges: DataFrame,
@@ -54,3 +61,44 @@ def connected_components(nodes: DataFrame | None, edges: DataFrame,
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     return labels.select("node", F.col("label").alias("component"))
+
+
+def _grouped(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each ``node`` of a task's edges with the smallest node linked to it there, its ``root``."""
+    above = {}
+
+    def root(node):
+        while (up := above.setdefault(node, node)) != node:
+            above[node] = node = above[up]
+        return node
+
+    def groups():
+        return pd.DataFrame({"node": list(above), "root": [root(node) for node in list(above)]})
+
+    for batch in batches:
+        for src, dst in zip(batch["src"].tolist(), batch["dst"].tolist()):
+            a, b = root(src), root(dst)
+            above[max(a, b)] = min(a, b)
+        if len(above) > GROUPED_NODES:
+            yield groups()
+            above.clear()
+    if above:
+        yield groups()
+
+
+def clustered_components(edges: DataFrame, near: str) -> DataFrame:
+    """:func:`connected_components` of edges that mostly link nodes of one ``near`` value.
+
+    Edges (text or whole numbers, never null; a loop makes a single node) are dealt out by
+    that column, and each task groups the nodes that its edges link. Only groups that share
+    a node take part in the rounds, so these handle few nodes. A value with very many edges
+    is split between tasks, which costs rounds but changes no result."""
+    spark, kind = edges.sparkSession, edges.schema["src"].dataType
+    shared_dir(spark)
+    ship_package(spark)
+    homes = edges.hint("rebalance", near).select("src", "dst") \
+        .mapInPandas(_grouped, StructType().add("node", kind).add("root", kind)) \
+        .groupBy("node").agg(F.min("root").alias("home"), F.collect_set("root").alias("roots")).checkpoint()
+    links = homes.where(F.size("roots") > 1).select(F.col("home").alias("src"), F.explode("roots").alias("dst"))
+    merged = connected_components(None, links).withColumnRenamed("node", "home")
+    return homes.join(merged, "home", "left").select("node", F.coalesce("component", "home").alias("component"))

@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farewell.operators.graph import connected_components
+from farewell.operators.graph import clustered_components, connected_components
 from farewell.runtime import read_table
 
 # Voters who voted alike at this many distinct councils are linked.
 BLOC_MIN_COUNCILS = 3
 
 
-def council_members(history: DataFrame) -> DataFrame:
-    """Distinct (council_id, id) for every id on a council's lines in any role."""
-    roles = F.array("castaway_id", "vote_id", "voted_out_id")
-    return history.select("council_id", F.explode(roles).alias("id")) \
-        .where(F.col("id").isNotNull()).distinct()
+def council_links(history: DataFrame) -> DataFrame:
+    """Every id on a council's lines in any role (``src``) with the council's smallest id
+    (``dst``) and a ``version_season`` in which they are linked so."""
+    roles = ["castaway_id", "vote_id", "voted_out_id"]
+    hubs = history.groupBy("council_id").agg(F.min(F.least(*roles)).alias("dst"))
+    return history.select("version_season", "council_id", F.explode(F.array(*roles)).alias("src")) \
+        .where(F.col("src").isNotNull()).join(hubs, "council_id") \
+        .groupBy("src", "dst").agg(F.min("version_season").alias("version_season"))
 
 
 def castaway_components(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -25,12 +28,8 @@ def castaway_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
     A council links all its people, but instead of all pairs each member is
     linked to the council's smallest id, which connects the same people with
-    one edge per member."""
-    members = council_members(read_table(spark, base_dir, "vote_history"))
-    hubs = members.groupBy("council_id").agg(F.min("id").alias("hub"))
-    edges = members.join(hubs, "council_id").select(F.col("id").alias("src"),
-                                                    F.col("hub").alias("dst"))
-    labels = connected_components(members.select(F.col("id").alias("node")), edges)
+    one edge per member. Most people play one season, so seasons are grouped first."""
+    labels = clustered_components(council_links(read_table(spark, base_dir, "vote_history")), "version_season")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select(
         F.col("node").alias("castaway_id"), "component", "component_size")

@@ -1,8 +1,10 @@
 """Graph jobs against union-find over the same rows."""
 
+import pandas as pd
 import pytest
 
-from farewell.operators.graph import connected_components
+from farewell.operators import graph
+from farewell.operators.graph import clustered_components, connected_components
 from farewell.plans import graphs
 
 
@@ -78,3 +80,22 @@ def test_blocs_of_one_shared_council(spark):
     log = spark.createDataFrame(rows, "version_season string, council_id long, vote_id string, "
                                       "castaway_id string, nullified boolean")
     assert [(r.voter_a, r.voter_b) for r in graphs.bloc_links(log, 1).collect()] == [("a", "b")]
+
+
+def test_clusters_are_grouped_before_the_rounds(spark, monkeypatch):
+    # Ten chains of 20 nodes; node 5 of each links it to the next but for the last two.
+    chains = [(c, 20 * c + i, 20 * c + i + 1) for c in range(10) for i in range(19)]
+    bridges = [(c, 20 * c + 5, 20 * c + 25) for c in range(8)] + [(10, 900, 900)]
+    left = []
+    monkeypatch.setattr(graph, "connected_components", lambda nodes, edges: left.append(
+        edges.select("dst").distinct().count()) or connected_components(nodes, edges))
+    edges = spark.createDataFrame(chains + bridges, "part int, src long, dst long")
+    got = {r.node: r.component for r in clustered_components(edges, "part").collect()}
+    assert got == {**{i: 0 for i in range(180)}, **{i: 180 for i in range(180, 200)}, 900: 900}
+    assert left[0] <= 10
+
+
+def test_tasks_hold_few_nodes_at_once(monkeypatch):
+    monkeypatch.setattr(graph, "GROUPED_NODES", 2)
+    batches = [pd.DataFrame({"src": [1, 2], "dst": [2, 3]}), pd.DataFrame({"src": [3], "dst": [4]})]
+    assert [g.values.tolist() for g in graph._grouped(iter(batches))] == [[[1, 1], [2, 1], [3, 1]], [[3, 3], [4, 3]]]
