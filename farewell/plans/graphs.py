@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farewell.operators.graph import clustered_components, connected_components
-from farewell.runtime import read_table
+from farewell.operators.graph import clustered_components
+from farewell.runtime import read_table, shared_dir
 
 # Voters who voted alike at this many distinct councils are linked.
 BLOC_MIN_COUNCILS = 3
+# Largest number of voters for one target at a council who are all paired off at once.
+PAIRED_VOTERS = 50
 
 
 def council_links(history: DataFrame) -> DataFrame:
@@ -35,19 +37,48 @@ def castaway_components(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("node").alias("castaway_id"), "component", "component_size")
 
 
-def bloc_links(history: DataFrame, min_councils: int = BLOC_MIN_COUNCILS) -> DataFrame:
+def bloc_links(history: DataFrame, min_councils: int = BLOC_MIN_COUNCILS,
+               paired_voters: int = PAIRED_VOTERS) -> DataFrame:
     """Pairs of voters of one season who cast a counted vote for the same
-    person at ``min_councils`` (k) or more distinct councils.
+    person at ``min_councils`` or more distinct councils.
 
-    An event is a (council, target) a voter voted in. Two voters sharing k
-    events must share one outside each voter's k - 1 globally most common
-    events (prefix filtering), so candidates come only from each voter's
-    rarer events and the most crowded events never pair their voters off.
-    Candidates are then checked by counting their shared events exactly."""
+    An event is a (council, target) a voter voted in. Voters are paired off in each event
+    and their councils counted. That would grow with the square of a crowded event, one of
+    over ``paired_voters``, so pairs of voters who were both in such events are left to
+    :func:`crowded_links`. Councils are small, so there are few of them or none."""
     keys = ["version_season", "council_id", "vote_id"]
     votes = history.where(F.col("castaway_id").isNotNull() & F.col("vote_id").isNotNull()
                           & (F.col("nullified") == F.lit(False))) \
         .select(*keys, "castaway_id").distinct()
+    shared_dir(history.sparkSession)
+    crowds = votes.groupBy(*keys).agg(F.count(F.lit(1)).alias("_voters")).where(F.col("_voters") > paired_voters)
+    crowded = votes.join(crowds, keys, "left_semi").select("version_season", "castaway_id").distinct().checkpoint()
+    if crowded.isEmpty():
+        return _alike(votes.withColumn("_crowded", F.lit(False)), min_councils)
+    voter = ["version_season", "castaway_id"]
+    marked = votes.join(crowded.withColumn("_crowded", F.lit(True)), voter, "left") \
+        .fillna(False, "_crowded").join(crowds, keys, "left_anti")
+    return _alike(marked, min_councils).unionByName(
+        crowded_links(votes.join(crowded, voter, "left_semi"), min_councils))
+
+
+def _alike(votes: DataFrame, min_councils: int) -> DataFrame:
+    # Links by pairing off each event, without pairs of two ``_crowded`` voters.
+    keys = ["version_season", "council_id", "vote_id"]
+    a, b = votes.alias("a"), votes.alias("b")
+    return a.join(b, keys).where("a.castaway_id < b.castaway_id AND NOT (a._crowded AND b._crowded)") \
+        .groupBy("version_season", F.col("a.castaway_id").alias("voter_a"), F.col("b.castaway_id").alias("voter_b")) \
+        .agg(F.countDistinct("council_id").alias("councils")).where(F.col("councils") >= min_councils)
+
+
+def crowded_links(votes: DataFrame, min_councils: int) -> DataFrame:
+    """The links of :func:`bloc_links` among distinct ``votes``, however crowded events are.
+
+    Two voters sharing k (``min_councils``) events must share one outside each voter's
+    k - 1 globally most common events (prefix filtering), so candidates come only from each
+    voter's rarer events and the most crowded events never pair their voters off.
+    Candidates are then checked by counting their shared events exactly."""
+    keys = ["version_season", "council_id", "vote_id"]
     sized = votes.join(votes.groupBy(*keys).agg(F.count(F.lit(1)).alias("_voters")), keys)
     rank = F.struct("_voters", "council_id", "vote_id")
     per_voter = sized.groupBy("version_season", "castaway_id").agg(
@@ -77,19 +108,21 @@ def bloc_links(history: DataFrame, min_councils: int = BLOC_MIN_COUNCILS) -> Dat
     return together.where(F.col("councils") >= min_councils)
 
 
-def _season_node(voter: str):
-    # Nodes are (season, voter); the smallest node of a component is then its
-    # smallest voter, since links never cross seasons.
-    return F.struct(F.col("version_season").alias("s"), F.col(voter).alias("id"))
-
-
 def voting_blocs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Voters linked by repeated joint votes, grouped transitively per season,
     with the bloc's smallest id and size."""
     links = bloc_links(read_table(spark, base_dir, "vote_history"))
-    edges = links.select(_season_node("voter_a").alias("src"), _season_node("voter_b").alias("dst"))
-    labels = connected_components(None, edges)
+    # Links never cross seasons. Nodes are texts of the season's length, the season and the
+    # voter, so a component's smallest node is its smallest voter.
+    size = F.length("version_season")
+    edges = links.select("version_season", *[
+        F.concat_ws(":", size, F.concat("version_season", voter)).alias(end)
+        for voter, end in (("voter_a", "src"), ("voter_b", "dst"))])
+    labels = clustered_components(edges, "version_season")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("bloc_size"))
+    digits = F.substring_index("node", ":", 1)
+    start = F.length(digits) + 2
+    voter_at = start + digits.cast("int")
     return labels.join(sizes, "component").select(
-        F.col("node.s").alias("version_season"), F.col("node.id").alias("castaway_id"),
-        F.col("component.id").alias("bloc"), "bloc_size")
+        F.substr("node", start, digits.cast("int")).alias("version_season"),
+        F.substr("node", voter_at).alias("castaway_id"), F.substr("component", voter_at).alias("bloc"), "bloc_size")

@@ -99,3 +99,12 @@ def test_tasks_hold_few_nodes_at_once(monkeypatch):
     monkeypatch.setattr(graph, "GROUPED_NODES", 2)
     batches = [pd.DataFrame({"src": [1, 2], "dst": [2, 3]}), pd.DataFrame({"src": [3], "dst": [4]})]
     assert [g.values.tolist() for g in graph._grouped(iter(batches))] == [[[1, 1], [2, 1], [3, 1]], [[3, 3], [4, 3]]]
+
+
+def test_crowded_events_give_the_same_links(spark, small):
+    log = spark.read.parquet(f"{small}/vote_history.parquet")
+    want = {tuple(r) for r in graphs.bloc_links(log).collect()}
+    assert want
+    for paired in (0, 2, 4):
+        found = [tuple(r) for r in graphs.bloc_links(log, paired_voters=paired).collect()]
+        assert set(found) == want and len(found) == len(want)
