@@ -20,15 +20,16 @@ def votes_against(exits: DataFrame, history: DataFrame) -> DataFrame:
     had voted for the same target as them at an earlier council, ``allies_against``.
 
     Only pairs of a person and a voter at their exit are followed back, each
-    through that person's own earlier votes, so the work grows with the log."""
+    through that person's own earlier votes, so the work grows with the log.
+    Repeated votes are dropped from these pairs, which are far fewer than all votes."""
     cast = history.where(~F.col("nullified") & F.col("vote_id").isNotNull()).select(
         "council_id", "version_season", F.col("castaway_id").alias("voter"),
-        F.col("vote_id").alias("target")).distinct()
+        F.col("vote_id").alias("target"))
     began = history.groupBy("council_id").agg(F.min("line_no").alias("began"))
     placed = cast.join(began, "council_id")
     against = exits.join(began.withColumnRenamed("began", "left_at"), "council_id").join(
-        cast.select("council_id", "voter", F.col("target").alias("castaway_id")).distinct(),
-        ["council_id", "castaway_id"]).where("voter != castaway_id")
+        cast.select("council_id", "voter", F.col("target").alias("castaway_id")),
+        ["council_id", "castaway_id"]).where("voter != castaway_id").distinct()
     own = placed.withColumnRenamed("voter", "castaway_id") \
         .withColumnRenamed("council_id", "earlier")
     shared = against.join(own, ["version_season", "castaway_id"]).where("began < left_at") \
