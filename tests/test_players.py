@@ -55,6 +55,28 @@ def test_strengths_solve_their_equations(spark, odd):
     assert sum(r.exits for r in found.values()) == len(councils)
 
 
+def test_strengths_are_the_same_in_any_blocks(spark, odd, monkeypatch):
+    present = players.exits_and_present(spark.read.parquet(f"{odd}/vote_history.parquet"))
+    whole = {r.castaway_id: r for r in players.strengths(present).collect()}
+    monkeypatch.setattr(players, "BLOCK_ROWS", present.count() // 3)
+    parts = {r.castaway_id: r for r in players.strengths(present).collect()}
+    assert {p: (r.councils, r.exits) for p, r in parts.items()} == {p: (r.councils, r.exits) for p, r in whole.items()}
+    assert {p: r.strength for p, r in parts.items()} == pytest.approx({p: r.strength for p, r in whole.items()}, rel=1e-4)
+
+
+def test_people_of_one_season_settle_without_rounds(spark):
+    # Made-up exits: at each of ten, one of those left leaves.
+    present = spark.createDataFrame([("S", c, f"p{c}", f"p{p}") for c in range(10) for p in range(c, 11)],
+                                    "version_season string, council_id long, leaver string, castaway_id string")
+    spark.sparkContext.setJobGroup("strengths", "strengths")
+    try:
+        found = {r.castaway_id: r.strength for r in players.strengths(present).collect()}
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("strengths"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(found, key=found.get) == [f"p{p}" for p in range(11)] and jobs < 40
+
+
 def test_influence_solves_its_equations(spark, odd):
     people, follows = players.followings(spark.read.parquet(f"{odd}/vote_history.parquet"))
     found = {(r.version_season, r.castaway_id): r for r in players.influence(people, follows).collect()}
